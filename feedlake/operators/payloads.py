@@ -188,3 +188,20 @@ def typed_field(rec: Column, name: str, dtype: str) -> Column:
         node = J.get(rec, name)
         return F.when(J.kind(node) == "BOOLEAN", F.try_variant_get(node, "$", "boolean"))
     return F.try_variant_get(rec, J.field_path(name), d)
+
+
+def split_by_verdict(responses: DataFrame, specs: Specs | DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Write ok rows to a clean table and the others, with their verdicts, to a quarantine table.
+
+    One pass and one parse: rows are written once, partitioned by zone, so ``root/zone=clean`` and
+    ``root/zone=quarantine`` are the two tables, each readable on its own. Returns both as read back.
+    """
+    classified = with_verdict(responses, specs)
+    zone = F.when(F.col("verdict") == F.lit(OK), F.lit("clean")).otherwise(F.lit("quarantine"))
+    classified.withColumn("zone", zone).write.mode("overwrite").partitionBy("zone").parquet(root)
+    spark = responses.sparkSession
+    schema = classified.schema
+    cols = list(responses.columns)
+    clean = spark.read.schema(schema).parquet(f"{root}/zone=clean").select(*cols)
+    bad = spark.read.schema(schema).parquet(f"{root}/zone=quarantine").select(*cols, "verdict")
+    return clean, bad
