@@ -1,0 +1,46 @@
+"""Keyed upserts into Parquet tables from micro-batches, standing in for MERGE.
+
+The table is partitioned by a hash bucket of its key. A batch rewrites only the buckets it touches:
+their current rows and the batch's rows are merged by a caller-given rule, checkpointed, and written
+back with dynamic partition overwrite. Replaying a batch gives the same table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BUCKET = "_bucket"
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def upsert(batch: DataFrame, path: str, keys: Sequence[str], merge: Callable[[DataFrame], DataFrame], buckets: int = 64) -> None:
+    """Merge ``batch`` into the table at ``path``; ``merge`` reduces the union to one row per key."""
+    spark = batch.sparkSession
+    staged = batch.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+    touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]
+    if not touched:
+        return
+    current = read_table(spark, path)
+    if current is not None:
+        mine = current.where(F.col(BUCKET).isin(touched)).select(*staged.columns)
+        staged = mine.unionByName(staged)
+    merged = merge(staged).checkpoint(eager=True)
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+
+
+def read_upserted(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table without its bucket column (empty with ``schema`` when nothing was written yet)."""
+    table = read_table(spark, path)
+    if table is None:
+        return spark.createDataFrame([], schema)
+    return table.drop(BUCKET)
