@@ -14,6 +14,16 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One table of ``tables_dir`` by name."""
-    return spark.read.parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """One table of ``tables_dir`` by name.
+
+    With ``spread``, an input that scans as fewer partitions than the cluster has cores (one small file
+    holding one row group) is dealt round-robin over all cores, so CPU-heavy work such as parsing
+    bodies runs in parallel. A large input already scans as many partitions and is left as it is.
+    """
+    df = spark.read.parquet(table_path(tables_dir, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df

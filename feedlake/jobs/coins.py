@@ -15,7 +15,7 @@ RANKING_FIELDS = (("id", "string"), ("symbol", "string"), ("price", "decimal(38,
 
 
 def _inputs(spark: SparkSession, tables_dir: str):
-    return read_table(spark, tables_dir, "responses"), load_specs(read_table(spark, tables_dir, "feed_specs"))
+    return read_table(spark, tables_dir, "responses", spread=True), load_specs(read_table(spark, tables_dir, "feed_specs"))
 
 
 def ranking_coin_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

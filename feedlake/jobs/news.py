@@ -14,7 +14,7 @@ from feedlake.storage import work_dir
 
 
 def _inputs(spark: SparkSession, tables_dir: str):
-    return read_table(spark, tables_dir, "responses"), load_specs(read_table(spark, tables_dir, "feed_specs"))
+    return read_table(spark, tables_dir, "responses", spread=True), load_specs(read_table(spark, tables_dir, "feed_specs"))
 
 
 def _articles(spark: SparkSession, tables_dir: str, fields=news.ARTICLE_FIELDS) -> DataFrame:

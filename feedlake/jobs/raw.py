@@ -12,8 +12,8 @@ from feedlake.sources.specs import load_specs
 from feedlake.storage import work_dir
 
 
-def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "responses")
+def _raw(spark: SparkSession, tables_dir: str, spread: bool = False) -> DataFrame:
+    return read_table(spark, tables_dir, "responses", spread=spread)
 
 
 def _specs(spark: SparkSession, tables_dir: str):
@@ -39,13 +39,13 @@ def newest_responses_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def response_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed response with its verdict."""
-    out = payloads.classify_payloads(_raw(spark, tables_dir), _specs(spark, tables_dir))
+    out = payloads.classify_payloads(_raw(spark, tables_dir, spread=True), _specs(spark, tables_dir))
     return out.select("feed", "request_key", "run_date", "fetched_at", "status", "verdict")
 
 
 def current_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest ok response per request: last good write wins."""
-    return payloads.latest_snapshot(_raw(spark, tables_dir), _specs(spark, tables_dir))
+    return payloads.latest_snapshot(_raw(spark, tables_dir, spread=True), _specs(spark, tables_dir))
 
 
 def land_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def land_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split the raw zone into a clean table and a quarantine; returns the quarantine as written."""
     root = work_dir(spark, "quarantine")
-    _, bad = payloads.split_by_verdict(_raw(spark, tables_dir), _specs(spark, tables_dir), root)
+    _, bad = payloads.split_by_verdict(_raw(spark, tables_dir, spread=True), _specs(spark, tables_dir), root)
     return bad
 
 
@@ -67,3 +67,19 @@ def deduplicated_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_dir(spark, "raw-deduplicated")
     raw_zone.rewrite_raw(quality.dedupe(_raw(spark, tables_dir)), root)
     return raw_zone.read_raw(spark, root)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what some jobs return.
+FEED_STATUS_COLUMNS_SQL = "SELECT feed, status FROM responses"
+
+RESPONSES_PER_FEED_STATUS_SQL = "SELECT feed, status, COUNT(*) AS count FROM responses GROUP BY feed, status"
+
+NEWEST_RESPONSES_PREVIEW_SQL = """
+SELECT feed, request_key, fetched_at, status FROM responses
+ORDER BY fetched_at DESC, feed ASC, request_key ASC, status ASC NULLS FIRST
+LIMIT 20
+"""
+
+LANDED_RESPONSES_SQL = "SELECT feed, request_key, run_date, fetched_at, status, attempts, error, body FROM responses"
+
+DEDUPLICATED_RESPONSES_SQL = "SELECT DISTINCT feed, request_key, run_date, fetched_at, status, attempts, error, body FROM responses"

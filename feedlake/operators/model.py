@@ -1,8 +1,9 @@
 """A sentiment label model over article text, trained and applied with Spark ML.
 
 Input is title and summary only, lower-cased and trimmed; no score, ticker, source or date reaches the
-features. TF-IDF over words and word pairs feeds a multinomial logistic regression; everything runs
-as distributed Spark ML stages.
+features. TF-IDF over words and word pairs feeds a multinomial naive Bayes classifier, which trains in
+a single aggregation pass and keeps one small matrix per class; everything runs as distributed Spark
+ML stages.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IDF, HashingTF, IndexToString, NGram, RegexTokenizer, SQLTransformer, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +26,8 @@ def article_text(df: DataFrame) -> DataFrame:
     return df.withColumn("text", F.concat_ws(" ", norm("title"), norm("summary")))
 
 
-def text_pipeline(num_features: int = 1 << 18, reg: float = 0.02, max_iter: int = 60) -> Pipeline:
-    """Tokenise, add word pairs, hash to TF-IDF and fit a multinomial logistic regression on ``label``."""
+def text_pipeline(num_features: int = 1 << 16, smoothing: float = 1.0) -> Pipeline:
+    """Tokenise, add word pairs, hash to TF-IDF and fit a multinomial naive Bayes model on ``label``."""
     return Pipeline(
         stages=[
             RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}]+", minTokenLength=1),
@@ -34,7 +35,7 @@ def text_pipeline(num_features: int = 1 << 18, reg: float = 0.02, max_iter: int
             SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__"),
             HashingTF(inputCol="terms", outputCol="tf", numFeatures=num_features),
             IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-            LogisticRegression(featuresCol="features", labelCol="label", family="multinomial", regParam=reg, elasticNetParam=0.0, maxIter=max_iter),
+            NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=smoothing),
         ]
     )
 
