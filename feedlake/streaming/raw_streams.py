@@ -103,19 +103,25 @@ def hourly_fetches(spark: SparkSession, raw_root: str, specs: Specs | DataFrame,
 
 def hourly_fetches_closed(spark: SparkSession, raw_root: str, specs: Specs | DataFrame, table: str, checkpoint: str, lateness: str = "2 hours", once: bool = True) -> StreamingQuery:
     """Hourly fetch counts emitted once per window when the watermark (``lateness`` behind the newest
-    fetch time seen) passes its end; rows arriving after that are dropped. Appends to ``table``."""
+    fetch time seen) passes its end; rows arriving after that are dropped. Appends to ``table``.
+
+    Watermarks need a zoned timestamp, so the wall-clock fetch time is read as UTC for event time and
+    window starts are turned back into wall-clock values, whatever the session time zone.
+    """
     verdict, _ = payload_columns(as_specs(specs))
     failed = F.col("status").isNull() | (F.col("status") < 200) | (F.col("status") > 299)
+    event = F.to_utc_timestamp(F.col("fetched_at").cast("timestamp"), F.current_timezone())
     hourly = (
         stream_raw(spark, raw_root)
-        .withWatermark("fetched_at", lateness)
-        .groupBy("feed", F.window("fetched_at", "1 hour").alias("w"))
+        .withColumn("_event", event)
+        .withWatermark("_event", lateness)
+        .groupBy("feed", F.window("_event", "1 hour").alias("w"))
         .agg(
             F.count(F.lit(1)).alias("fetches"),
             F.count(F.when(verdict == F.lit(OK), 1)).alias("ok"),
             F.count(F.when(failed, 1)).alias("failed"),
         )
-        .select("feed", F.col("w.start").alias("window_start"), "fetches", "ok", "failed")
+        .select("feed", F.from_utc_timestamp(F.col("w.start"), F.current_timezone()).cast("timestamp_ntz").alias("window_start"), "fetches", "ok", "failed")
     )
     return _run(hourly.writeStream.outputMode("append").format("parquet").option("path", table), checkpoint, once)
 
