@@ -230,10 +230,13 @@ def label_score_check(arts: DataFrame) -> DataFrame:
 
 
 def news_freshness(arts: DataFrame) -> DataFrame:
-    """Per source: articles, lower median and maximum of seconds from publication to first landing."""
-    dated = arts.where(F.col("published").isNotNull()).select(
-        "source", "id", F.timestamp_diff("SECOND", F.col("published"), F.col("first_seen")).alias("delay")
-    )
+    """Per source: articles, lower median and maximum of seconds from publication to first landing.
+
+    Delays count whole-second boundaries crossed (the floor of the exact difference), so a landing
+    half a second before publication is -1 s.
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.col("published"), F.col("first_seen"))
+    dated = arts.where(F.col("published").isNotNull()).select("source", "id", F.floor(micros / F.lit(1_000_000)).alias("delay"))
     return dated.groupBy("source").agg(
         F.count(F.lit(1)).alias("articles"),
         F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY delay)").cast("bigint").alias("median_delay_s"),
