@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedlake.functions import json as J
 from feedlake.operators.graph import connected_components
 from feedlake.operators.news import top_per_group, trend
-from feedlake.operators.payloads import day_snapshots, latest_snapshot, snapshot_records
+from feedlake.operators.payloads import day_snapshots, latest_snapshot, snapshot_records, with_body_rank
 from feedlake.sources.specs import Specs, as_specs
 
 RANKING_FEED = "coin_ranking"
@@ -25,12 +25,6 @@ def normalise_symbol(value: Column) -> Column:
     return F.lower(F.regexp_replace(value, r"^\s+|\s+$", ""))
 
 
-def with_body_rank(snapshots: DataFrame) -> DataFrame:
-    """Add ``_tie``: the body's rank among snapshots with the same fetch time, standing in for the body
-    in "newest, ties to the greatest body" comparisons so records need not carry it."""
-    return snapshots.withColumn("_tie", F.dense_rank().over(Window.partitionBy("fetched_at").orderBy("body")))
-
-
 def _coin_records(snapshots: DataFrame, specs: Specs, keep: tuple[str, ...]) -> DataFrame:
     recs = snapshot_records(snapshots, specs, keep=keep)
     return recs.withColumn("id", J.text(F.col("rec"), "id")).where(F.col("id").isNotNull())

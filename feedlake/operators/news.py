@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions import json as J
-from feedlake.operators.payloads import OK, payload_columns
+from feedlake.operators.payloads import OK, payload_columns, with_body_rank
 from feedlake.sources.specs import Specs, as_specs
 
 NEWS_FEED = "news_sentiment"
@@ -88,12 +88,11 @@ def news_records(responses: DataFrame, specs: Specs | DataFrame, feed: str = NEW
 
     Columns: ``request_key``, ``fetched_at``, ``_tie`` (the body's rank among landings with the same
     fetch time, so that "ties to the greatest body" needs no body downstream), ``pos``, ``id``, ``rec``.
-    The rank is a window over fetch times, which are nearly unique, so its partitions stay small; the
-    body is parsed once, after it.
+    The body is parsed once.
     """
     spec_map = as_specs(specs)
     news = responses.where(F.col("feed") == F.lit(feed))
-    ranked = news.withColumn("_tie", F.dense_rank().over(Window.partitionBy("fetched_at").orderBy("body")))
+    ranked = with_body_rank(news)
     verdict, records = payload_columns(spec_map)
     staged = ranked.select("request_key", "run_date", "fetched_at", "_tie", F.when(verdict == F.lit(OK), records).alias("_records"))
     recs = staged.select("request_key", "run_date", "fetched_at", "_tie", F.posexplode("_records").alias("pos", "rec"))

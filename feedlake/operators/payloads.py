@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions import json as J
@@ -50,29 +50,31 @@ def payload_columns(specs: Specs, feed: str = "feed", status: str = "status", bo
     """``(verdict, records)`` column expressions for response rows.
 
     ``records`` is the ``array<variant>`` of records at the feed's record path, null when there are none.
-    Both share one parse of the body when selected in the same projection.
+    The body is parsed once whatever the feed; only the path lookup depends on the feed. Both columns
+    share that parse when selected in the same projection.
     """
     st, bd, fd = F.col(status), F.col(body), F.col(feed)
     value, well_formed = J.strict_json(bd)
-    head = F.when(st.isNull(), F.lit("transport_error")).when((st < 200) | (st > 299), F.lit("http_error"))
-    verdict_tail = None
     records = None
-    plain_tail = F.when(J.is_blank(bd), F.lit("empty")).when(~well_formed, F.lit("malformed"))
+    line_tail = None
     for spec in specs.values():
+        cond = fd == F.lit(spec.feed)
         if spec.lines:
             tail, recs = _line_exprs(bd, spec)
-            tail = F.when(J.is_blank(bd), F.lit("empty")).otherwise(tail)
+            line_tail = F.when(cond, tail) if line_tail is None else line_tail.when(cond, tail)
         else:
             recs = J.records_at(value, spec.record_path, spec.require_array)
-            tail = plain_tail.when(recs.isNull(), F.lit("no_records")).otherwise(F.lit(OK))
-        cond = fd == F.lit(spec.feed)
-        verdict_tail = F.when(cond, tail) if verdict_tail is None else verdict_tail.when(cond, tail)
         records = F.when(cond, recs) if records is None else records.when(cond, recs)
-    unknown = plain_tail.otherwise(F.lit("no_records"))
-    verdict_tail = unknown if verdict_tail is None else verdict_tail.otherwise(unknown)
     if records is None:
         records = F.lit(None).cast("array<variant>")
-    verdict = head.otherwise(verdict_tail)
+    plain = F.when(~well_formed, F.lit("malformed")).when(records.isNull(), F.lit("no_records")).otherwise(F.lit(OK))
+    tail = plain if line_tail is None else line_tail.otherwise(plain)
+    verdict = (
+        F.when(st.isNull(), F.lit("transport_error"))
+        .when((st < 200) | (st > 299), F.lit("http_error"))
+        .when(J.is_blank(bd), F.lit("empty"))
+        .otherwise(tail)
+    )
     return verdict, records
 
 
@@ -136,6 +138,25 @@ def newest(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Seque
 
 SNAPSHOT_COLS = ("feed", "request_key", "run_date", "fetched_at", "attempts", "body")
 
+# Shared fetch times up to this many are broadcast to the scan; beyond it a shuffle join marks them.
+TIE_BROADCAST_LIMIT = 1_000_000
+
+
+def with_body_rank(df: DataFrame, name: str = "_tie", time: str = "fetched_at", body: str = "body") -> DataFrame:
+    """Add the body's dense rank among rows sharing the same fetch time (1 for a time held by one row).
+
+    Downstream, "newest, ties to the greatest body" compares ``(fetch time, rank)`` instead of carrying
+    whole bodies. Only fetch times are shuffled to find the times held by several rows; those times
+    are broadcast back when their count is within ``TIE_BROADCAST_LIMIT`` (a shuffle join otherwise),
+    and only their rows are ranked by a window.
+    """
+    shared = df.groupBy(time).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(time, F.lit(True).alias("_shared"))
+    side = F.broadcast(shared) if shared.count() <= TIE_BROADCAST_LIMIT else shared
+    marked = df.join(side, time, "left")
+    ranked = marked.where(F.col("_shared")).withColumn(name, F.dense_rank().over(Window.partitionBy(time).orderBy(body)))
+    alone = marked.where(F.col("_shared").isNull()).withColumn(name, F.lit(1))
+    return ranked.unionByName(alone).drop("_shared").select(*df.columns, name)
+
 
 def latest_snapshot(
     raw: DataFrame,

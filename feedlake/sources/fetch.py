@@ -174,15 +174,18 @@ def fetch_feeds(
 
     Retries follow each feed's spec. ``fetched_at`` is the run's time (now when not given).
     ``parallelism`` spreads the calls over that many tasks, which also caps concurrent calls to the
-    vendors. ``carry`` names request columns copied onto each response row. The result is checkpointed to the session's checkpoint folder, so each request is called
+    vendors; by default a request table scanning as fewer partitions than the cluster's cores is spread
+    over the cores. ``carry`` names request columns copied onto each response row. The result is checkpointed to the session's checkpoint folder, so each request is called
     once per attempt however often the result is used.
     """
     spec_map = as_specs(specs)
     retries = {name: spec.retries for name, spec in spec_map.items()}
     when = fetched_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     todo = distinct_requests(requests)
-    if parallelism:
-        todo = todo.repartition(parallelism)
+    spark = requests.sparkSession
+    tasks = parallelism or spark.sparkContext.defaultParallelism
+    if parallelism or todo.rdd.getNumPartitions() < tasks:
+        todo = todo.repartition(tasks)
     schema = FETCH_SCHEMA + "".join(f", {c} {requests.schema[c].dataType.simpleString()}" for c in carry)
     fn = _fetch_partitions(transport or HttpTransport(), retries, default_retries, when, tuple(carry))
     fetched = todo.mapInPandas(fn, schema)
