@@ -24,18 +24,26 @@ def read_table(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def upsert(batch: DataFrame, path: str, keys: Sequence[str], merge: Callable[[DataFrame], DataFrame], buckets: int = 64) -> None:
-    """Merge ``batch`` into the table at ``path``; ``merge`` reduces the union to one row per key."""
+    """Merge ``batch`` into the table at ``path``; ``merge`` reduces the union to one row per key.
+
+    The batch is persisted while it is merged, since it is read more than once and a micro-batch
+    DataFrame would otherwise be recomputed from the stream for every action.
+    """
     spark = batch.sparkSession
-    staged = batch.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
-    touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    current = read_table(spark, path)
-    if current is not None:
-        mine = current.where(F.col(BUCKET).isin(touched)).select(*staged.columns)
-        staged = mine.unionByName(staged)
-    merged = merge(staged).checkpoint(eager=True)
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+    staged = batch.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")).persist()
+    try:
+        touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
+        current = read_table(spark, path)
+        combined = staged
+        if current is not None:
+            mine = current.where(F.col(BUCKET).isin(touched)).select(*staged.columns)
+            combined = mine.unionByName(staged)
+        merged = merge(combined).checkpoint(eager=True)
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+    finally:
+        staged.unpersist()
 
 
 def read_upserted(spark: SparkSession, path: str, schema: str) -> DataFrame:
