@@ -41,16 +41,7 @@ def news_record_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     raw, specs = _inputs(spark, tables_dir)
     recs = ok_records(raw.where(F.col("feed") == F.lit(news.NEWS_FEED)), specs, keep=())
-    path = work_dir(spark, "news-records")
-    recs.select(F.to_json("rec").alias("value")).write.mode("overwrite").text(path)
-    previous = spark.conf.get("spark.sql.caseSensitive")
-    spark.conf.set("spark.sql.caseSensitive", "true")
-    try:
-        inferred = spark.read.json(path)
-        schema = inferred.schema
-    finally:
-        spark.conf.set("spark.sql.caseSensitive", previous)
-    return tables.profile_schema(spark.read.schema(schema).json(path))
+    return tables.profile_json_records(spark, recs.select("rec"), work_dir(spark, "news-records"))
 
 
 def ticker_daily(spark: SparkSession, tables_dir: str) -> DataFrame:

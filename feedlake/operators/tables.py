@@ -60,6 +60,26 @@ def profile_schema(df: DataFrame) -> DataFrame:
     return agg.select(F.inline(F.array(*rows)))
 
 
+def profile_json_records(spark, records: DataFrame, path: str, record: str = "rec") -> DataFrame:
+    """Profile the schema Spark's JSON inference gives a column of variant records.
+
+    Object records are written once as JSON lines under ``path`` and read back with inference
+    (integers bigint, fractions double, text or mixed values string, objects structs with sorted
+    fields, empty arrays array<string>), with field names matched case-sensitively; then
+    :func:`profile_schema` counts every leaf in one pass. Other records have no fields to profile.
+    """
+    objects = records.where(F.schema_of_variant(F.col(record)).startswith("OBJECT"))
+    objects.select(F.to_json(F.col(record)).alias("value")).write.mode("overwrite").text(path)
+    previous = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        schema = spark.read.json(path).schema
+        # One row per leaf: computed now, while field names still match case-sensitively.
+        return profile_schema(spark.read.schema(schema).json(path)).checkpoint(eager=True)
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", previous)
+
+
 def preview(df: DataFrame, n: int = 20, order_by: Sequence[str | Column] | None = None) -> DataFrame:
     """The first ``n`` rows as a DataFrame instead of printed text; ``order_by`` makes them repeatable.
 

@@ -138,3 +138,29 @@ def test_json_lines_bodies(spark, lines_body, expected):
     assert verdict == expected[0]
     if verdict == "ok":
         assert n == expected[1]
+
+
+def test_profile_json_records(spark, scratch):
+    from feedlake.operators.tables import profile_json_records
+
+    # Made-up records: integers and fractions mix, text and numbers mix, a case-differing name,
+    # a nested object, an always-empty array, an always-null field and a non-object record.
+    texts = [
+        '{"id":1,"score":0.5,"tag":"x","Tag":"y","m":{"a":1,"b":null},"tags":[],"n":null,"topics":[{"topic":"t","relevance":"0.5"}]}',
+        '{"id":2,"score":1,"tag":3,"m":{"a":2.5},"tags":[],"n":null}',
+        '{"id":3,"m":null}',
+        "7",
+    ]
+    df = spark.createDataFrame([(t,) for t in texts], "body string").select(F.parse_json("body").alias("rec"))
+    got = {r.path: (r.data_type, r.non_null) for r in profile_json_records(spark, df, f"{scratch}/records").collect()}
+    assert got == {
+        "Tag": ("string", 1),
+        "id": ("bigint", 3),
+        "m.a": ("double", 2),
+        "m.b": ("string", 0),
+        "n": ("string", 0),
+        "score": ("double", 2),
+        "tag": ("string", 2),
+        "tags": ("array<string>", 2),
+        "topics": ("array<struct<relevance:string,topic:string>>", 1),
+    }
