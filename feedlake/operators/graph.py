@@ -9,6 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Per-node tables (labels, scores) up to this many rows are broadcast to the edge table each step.
+NODE_BROADCAST_LIMIT = 2_000_000
+
+
+def _side(df: DataFrame, rows: int) -> DataFrame:
+    return F.broadcast(df) if rows <= NODE_BROADCAST_LIMIT else df
+
 
 def _undirected(edges: DataFrame, src: str, dst: str) -> DataFrame:
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).where(
@@ -27,8 +34,9 @@ def connected_components(vertices: DataFrame, edges: DataFrame, node: str = "nod
     links = _undirected(edges, src, dst).checkpoint(eager=True)
     labels = vertices.select(F.col(node).alias("node")).where(F.col("node").isNotNull()).distinct()
     labels = labels.select("node", F.col("node").alias("label")).checkpoint(eager=True)
+    n = labels.count()
     for _ in range(max_iter):
-        spread = links.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
+        spread = links.join(_side(labels.withColumnRenamed("node", "src"), n), "src").select(F.col("dst").alias("node"), "label")
         jumped = labels.alias("a").join(labels.alias("b"), F.col("a.label") == F.col("b.node")).select(
             F.col("a.node").alias("node"), F.col("b.label").alias("label")
         )
@@ -41,12 +49,14 @@ def connected_components(vertices: DataFrame, edges: DataFrame, node: str = "nod
     return labels.join(sizes, "label").select(F.col("node"), F.col("label").alias("component"), "size")
 
 
-def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight", damping: float = 0.85, tol: float = 1e-13, max_iter: int = 400, check_every: int = 10) -> DataFrame:
+def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight", damping: float = 0.85, tol: float = 1e-12, max_iter: int = 400, check_every: int = 10) -> DataFrame:
     """``(node, score)`` of weighted PageRank on an undirected graph given as one row per edge.
 
     score_i = (1 - d) / N + d * sum_j score_j * w_ij / W_j with W_j the weight at node j. Power
     iteration from the uniform vector; every ``check_every`` steps the scores are checkpointed and the
-    largest change tested against ``tol``.
+    largest change tested against ``tol``. Every node has an edge, so each step is one join of the
+    edge table with the scores (broadcast when the node count is within ``NODE_BROADCAST_LIMIT``) and
+    one aggregate.
     """
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).cast("double").alias("w")).where(
         F.col("src") != F.col("dst")
@@ -64,10 +74,8 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     while done < max_iter:
         previous = scores
         for _ in range(check_every):
-            flow = moves.join(scores.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(F.sum(F.col("p") * F.col("score")).alias("f"))
-            scores = nodes.join(flow.withColumnRenamed("dst", "node"), "node", "left").select(
-                "node", (F.lit(base) + F.lit(damping) * F.coalesce("f", F.lit(0.0))).alias("score")
-            )
+            flow = moves.join(_side(scores.withColumnRenamed("node", "src"), n), "src").groupBy("dst").agg(F.sum(F.col("p") * F.col("score")).alias("f"))
+            scores = flow.select(F.col("dst").alias("node"), (F.lit(base) + F.lit(damping) * F.col("f")).alias("score"))
         done += check_every
         scores = scores.checkpoint(eager=True)
         delta = scores.alias("s").join(previous.alias("p"), "node").agg(F.max(F.abs(F.col("s.score") - F.col("p.score")))).first()[0]

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions import json as J
-from feedlake.operators.payloads import OK, payload_columns, with_body_rank
+from feedlake.operators.payloads import OK, explode_records, payload_columns, with_body_rank
 from feedlake.sources.specs import Specs, as_specs
 
 NEWS_FEED = "news_sentiment"
@@ -95,7 +95,7 @@ def news_records(responses: DataFrame, specs: Specs | DataFrame, feed: str = NEW
     ranked = with_body_rank(news)
     verdict, records = payload_columns(spec_map)
     staged = ranked.select("request_key", "run_date", "fetched_at", "_tie", F.when(verdict == F.lit(OK), records).alias("_records"))
-    recs = staged.select("request_key", "run_date", "fetched_at", "_tie", F.posexplode("_records").alias("pos", "rec"))
+    recs = explode_records(staged, ("request_key", "run_date", "fetched_at", "_tie"))
     node = J.get(F.col("rec"), "id")
     rid = F.when(J.is_json_integer(node), F.try_variant_get(node, "$", "bigint"))
     return recs.withColumn("id", rid).where(F.col("id").isNotNull())
@@ -278,7 +278,7 @@ def poll_new_articles(responses: DataFrame, specs: Specs | DataFrame, feed: str
         F.col("_records").isNotNull()
     )
     polls = staged.select("request_key", "fetched_at").distinct()
-    recs = staged.select("request_key", "fetched_at", F.explode("_records").alias("rec"))
+    recs = explode_records(staged, ("request_key", "fetched_at"))
     node = J.get(F.col("rec"), "id")
     ids = recs.select(
         "request_key", "fetched_at", F.when(J.is_json_integer(node), F.try_variant_get(node, "$", "bigint")).alias("id")

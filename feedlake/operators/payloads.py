@@ -27,6 +27,17 @@ VERDICTS = ("transport_error", "http_error", "empty", "malformed", "no_records",
 OK = "ok"
 
 
+def explode_records(staged: DataFrame, keep: Sequence[str], records: str = "_records", pos: str = "pos", record: str = "rec") -> DataFrame:
+    """One row per element of the ``records`` array column, with its 0-based position.
+
+    The outer form is used and rows without records dropped afterwards: a plain explode makes Catalyst
+    infer a ``size(records) > 0`` filter and push it below the projection, which would parse every
+    body a second time.
+    """
+    out = staged.select(*keep, F.posexplode_outer(records).alias(pos, record))
+    return out.where(F.col(pos).isNotNull())
+
+
 def _line_exprs(body: Column, spec: FeedSpec) -> tuple[Column, Column]:
     """Verdict tail and records for a JSON-lines body: every non-blank line is its own JSON value."""
     lines = F.filter(F.split(body, J.LINE_BREAK_PATTERN), lambda ln: ~J.is_blank(ln))
@@ -108,7 +119,7 @@ def ok_records(
     """
     verdict, records = payload_columns(as_specs(specs))
     staged = responses.select(*keep, F.when(verdict == F.lit(OK), records).alias("_records"))
-    return staged.select(*keep, F.posexplode("_records").alias(pos, record))
+    return explode_records(staged, keep, pos=pos, record=record)
 
 
 def snapshot_records(
@@ -121,7 +132,7 @@ def snapshot_records(
     """Records of rows already known to be ok (snapshots), parsing each body once."""
     _, records = payload_columns(as_specs(specs))
     staged = snapshots.select(*keep, records.alias("_records"))
-    return staged.select(*keep, F.posexplode("_records").alias(pos, record))
+    return explode_records(staged, keep, pos=pos, record=record)
 
 
 def newest(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlake.functions import json as J
-from feedlake.operators.payloads import OK, SNAPSHOT_COLS, newest, payload_columns
+from feedlake.operators.payloads import OK, SNAPSHOT_COLS, explode_records, newest, payload_columns
 from feedlake.plans.feed_runs import feed_counts, read_feed_results, write_feed_results
 from feedlake.sinks.raw_zone import read_raw, stream_raw
 from feedlake.sources.specs import Specs, as_specs
@@ -134,7 +134,7 @@ def new_articles_stream(spark: SparkSession, raw_root: str, specs: Specs | DataF
     verdict, records = payload_columns(spec_map)
     stream = stream_raw(spark, raw_root).where(F.col("feed") == F.lit(feed))
     staged = stream.select("request_key", "fetched_at", F.when(verdict == F.lit(OK), records).alias("_records"))
-    recs = staged.select("request_key", "fetched_at", F.explode("_records").alias("rec"))
+    recs = explode_records(staged, ("request_key", "fetched_at"))
     node = J.get(F.col("rec"), "id")
     rows = recs.select(
         F.when(J.is_json_integer(node), F.try_variant_get(node, "$", "bigint")).alias("id"),
