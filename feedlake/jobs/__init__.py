@@ -20,12 +20,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = F
     With ``spread``, an input that scans as fewer partitions than the cluster has cores (one small file
     holding one row group) is dealt round-robin over all cores and checkpointed, so CPU-heavy work
     such as parsing bodies runs in parallel; the checkpoint also keeps filters on parsed values from
-    being pushed back below the spread. A large input already scans as many partitions and is read as
-    it is, with its filters pushed to the scan.
+    being pushed back below the spread (without a checkpoint folder the rows are only dealt out). A
+    large input already scans as many partitions and is read as it is, with its filters pushed to the
+    scan.
     """
     df = spark.read.parquet(table_path(tables_dir, name))
     if spread:
         cores = spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores).checkpoint(eager=True)
+            df = df.repartition(cores)
+            if spark.sparkContext.getCheckpointDir():
+                df = df.checkpoint(eager=True)
     return df
