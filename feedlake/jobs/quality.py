@@ -88,6 +88,16 @@ def answer_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.vendor_latency(_t(spark, tables_dir, "replies"))
 
 
+def error_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transport failures per feed, day and exception class."""
+    return quality.vendor_error_classes(_t(spark, tables_dir, "responses"))
+
+
+def key_lifetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last requested and landed run dates per request key."""
+    return quality.request_key_lifetime(_t(spark, tables_dir, "requests"), _t(spark, tables_dir, "responses"))
+
+
 def request_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct request rows with their copy count and verdict; bad ones also go to a quarantine table."""
     checked = validate_requests(_t(spark, tables_dir, "requests"), _specs(spark, tables_dir))
@@ -96,6 +106,25 @@ def request_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names) stating what some jobs return.
+ERROR_CLASSES_SQL = """
+WITH d AS (SELECT feed, run_date, COUNT(*) AS responses FROM responses GROUP BY feed, run_date)
+SELECT r.feed, r.run_date, COALESCE(r.error, 'unknown') AS error, COUNT(*) AS failures, COUNT(*) / ANY_VALUE(d.responses) AS share
+FROM responses r JOIN d ON r.feed = d.feed AND r.run_date = d.run_date
+WHERE r.status IS NULL
+GROUP BY r.feed, r.run_date, COALESCE(r.error, 'unknown')
+"""
+
+KEY_LIFETIMES_SQL = """
+WITH a AS (SELECT feed, request_key, MIN(run_date) AS first_requested, MAX(run_date) AS last_requested,
+                  COUNT(DISTINCT run_date) AS days_requested FROM requests GROUP BY feed, request_key),
+l AS (SELECT feed, request_key, MIN(run_date) AS first_landed, MAX(run_date) AS last_landed,
+             COUNT(DISTINCT run_date) AS days_landed FROM responses GROUP BY feed, request_key)
+SELECT COALESCE(a.feed, l.feed) AS feed, COALESCE(a.request_key, l.request_key) AS request_key,
+       first_requested, last_requested, COALESCE(days_requested, 0) AS days_requested,
+       first_landed, last_landed, COALESCE(days_landed, 0) AS days_landed
+FROM a FULL OUTER JOIN l ON a.feed = l.feed AND a.request_key = l.request_key
+"""
+
 REQUESTS_WITHOUT_RESPONSE_SQL = """
 SELECT DISTINCT r.feed, r.request_key, r.run_date FROM requests r
 WHERE NOT EXISTS (

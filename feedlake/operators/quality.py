@@ -233,3 +233,32 @@ def vendor_latency(replies: DataFrame) -> DataFrame:
         F.max("latency_ms").cast("int").alias("max_ms"),
         F.avg(((F.col("status") < 200) | (F.col("status") > 299)).cast("double")).alias("error_share"),
     )
+
+
+def vendor_error_classes(responses: DataFrame) -> DataFrame:
+    """Per feed and run date, transport failures (no HTTP answer) by exception class, with their share of
+    that day's responses, to tell timeouts from refused connections or TLS failures."""
+    day = Window.partitionBy("feed", "run_date")
+    per_day = responses.groupBy("feed", "run_date", F.when(F.col("status").isNull(), F.coalesce("error", F.lit("unknown"))).alias("error")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    with_total = per_day.withColumn("responses", F.sum("n").over(day))
+    return with_total.where(F.col("error").isNotNull()).select(
+        "feed", "run_date", "error", F.col("n").alias("failures"), (F.col("n") / F.col("responses")).alias("share")
+    )
+
+
+def request_key_lifetime(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per request key: first and last run date requested and landed, and the number of each, to spot
+    keys that start late, stop early or keep landing after they stop being requested."""
+    asked = requests.groupBy("feed", "request_key").agg(
+        F.min("run_date").alias("first_requested"), F.max("run_date").alias("last_requested"), F.count_distinct("run_date").alias("days_requested")
+    )
+    landed = responses.groupBy("feed", "request_key").agg(
+        F.min("run_date").alias("first_landed"), F.max("run_date").alias("last_landed"), F.count_distinct("run_date").alias("days_landed")
+    )
+    both = asked.join(landed, ["feed", "request_key"], "full_outer")
+    return both.select(
+        "feed", "request_key", "first_requested", "last_requested", F.coalesce("days_requested", F.lit(0)).alias("days_requested"),
+        "first_landed", "last_landed", F.coalesce("days_landed", F.lit(0)).alias("days_landed"),
+    )
