@@ -107,3 +107,10 @@ def test_overwrite_replaces_and_keeps_decimals(spark, scratch):
     json_overwrite(second, dst)
     back = json_scan(spark, dst, schema=first.schema).collect()
     assert [(r.id, str(r.price), r.note) for r in back] == [("b", "0.123456789012345678", None)]
+
+
+def test_overwrite_keeps_microseconds(spark, scratch):
+    dst = os.path.join(scratch, "out")
+    df = spark.sql("SELECT timestamp_ntz'2024-01-31 05:54:29.260123' AS t, timestamp_ntz'2024-01-31 05:54:29' AS u")
+    json_overwrite(df, dst)
+    assert json_scan(spark, dst, schema=df.schema).collect() == df.collect()
