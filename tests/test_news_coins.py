@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from decimal import Decimal
 
 import pytest
@@ -185,3 +185,96 @@ def test_catalog_and_changes(t):
             exp |= {(key, day, prev, i, "removed") for i in sets[(key, prev)] - ids}
     got_changes = {tuple(r) for r in coins.coin_listing_changes(t["raw"], t["specs"]).collect()}
     assert got_changes == exp
+
+
+def int_text(v):
+    if brute.is_int(v):
+        return Decimal(v)
+    if isinstance(v, float) and v.is_integer():
+        return Decimal(int(v))
+    if isinstance(v, str):
+        d = dec(v)
+        if d is not None and d == d.to_integral_value():
+            return Decimal(int(d))
+    return None
+
+
+def test_top_coins(t):
+    caps = {}
+    for _, day, _, _, rec in day_snapshot_records(t, "coin_ranking"):
+        cap = int_text(rec.get("market_cap"))
+        if cap is not None:
+            k = (day, rec["id"])
+            caps[k] = max(caps.get(k, cap), cap)
+    per_day = defaultdict(list)
+    for (day, cid), cap in caps.items():
+        per_day[day].append((-cap, cid.encode("utf-8"), cid, cap))
+    exp = {(d, i + 1, cid, cap) for d, xs in per_day.items() for i, (_, _, cid, cap) in enumerate(sorted(xs)[:10])}
+    got = {tuple(r) for r in coins.top_coins_daily(coins.ranking_day_records(t["raw"], t["specs"])).collect()}
+    assert got == exp
+
+
+def current_records(t, feed):
+    spec = t["spec_rows"][feed]
+    ok = [r for r in brute.ok_rows(t["rows"], t["spec_rows"]) if r["feed"] == feed]
+    for key, r in brute.newest_per(ok, lambda r: r["request_key"]).items():
+        for pos, rec in enumerate(brute.records(r["body"], spec)):
+            if isinstance(rec, dict) and isinstance(rec.get("id"), str):
+                yield key, r, pos, rec
+
+
+def test_platforms_and_coverage(t):
+    exp = set()
+    for _, _, _, rec in current_records(t, "coin_list"):
+        if isinstance(rec.get("platforms"), dict):
+            exp |= {(rec["id"], k, brute.text_of(v)) for k, v in rec["platforms"].items()}
+    assert {tuple(r) for r in coins.coin_platform_addresses(t["raw"], t["specs"]).collect()} == exp
+
+    catalog = coins.coin_catalog_current(t["raw"], t["specs"])
+    per_symbol = Counter(r.symbol for r in catalog.collect() if r.symbol is not None)
+    best = {}
+    for _, r, pos, rec in current_records(t, "coin_ranking"):
+        order = (r["fetched_at"], r["body"], -pos)
+        if rec["id"] not in best or order > best[rec["id"]][0]:
+            sym = brute.text_of(rec.get("symbol"))
+            best[rec["id"]] = (order, sym.strip().lower() if sym is not None else None)
+    exp_cov = {i: (s, per_symbol.get(s, 0) if s is not None else 0) for i, (_, s) in best.items()}
+    got = {r.id: (r.symbol, r.catalog_ids) for r in coins.catalog_ranking_coverage(t["raw"], t["specs"], catalog).collect()}
+    assert got == exp_cov
+
+
+def test_unify_sources(t):
+    exp = set()
+    for feed in ("news_sentiment", "coin_ranking"):
+        spec = t["spec_rows"][feed]
+        ok = [r for r in brute.ok_rows(t["rows"], t["spec_rows"]) if r["feed"] == feed]
+        for r in brute.newest_per(ok, lambda r: (r["request_key"], r["run_date"])).values():
+            for rec in brute.records(r["body"], spec):
+                if not isinstance(rec, dict):
+                    continue
+                if feed == "news_sentiment":
+                    when = brute.parse_published(rec.get("published"))
+                    for e in rec.get("tickers") or [] if isinstance(rec.get("tickers"), list) else []:
+                        if isinstance(e, dict):
+                            exp.add((feed, brute.text_of(e.get("ticker")), when, brute.num(e.get("score"))))
+                else:
+                    sym = brute.text_of(rec.get("symbol"))
+                    exp.add((feed, sym.strip().upper() if sym is not None else None, r["fetched_at"], brute.num(rec.get("price"))))
+    exp = {(f, e, w, round(v, 9)) for f, e, w, v in exp if e is not None and w is not None and v is not None}
+    got = {(r.feed, r.entity, r.observed_at, round(r.value, 9)) for r in coins.unify_sources(t["raw"], t["specs"]).collect()}
+    assert got == exp
+
+
+def test_topic_counts(t):
+    acc = defaultdict(lambda: [set(), []])
+    arts = news.articles(t["raw"], t["specs"], ("published", "topics")).collect()
+    for a in arts:
+        if a.published is None:
+            continue
+        for e in a.topics or []:
+            s = acc[(e.topic, a.published.date())]
+            s[0].add(a.id)
+            if e.relevance is not None:
+                s[1].append(e.relevance)
+    got = {(r.topic, r.day): (r.articles, r.avg_relevance) for r in news.topic_counts_daily(news.articles(t["raw"], t["specs"], ("published", "topics"))).collect()}
+    assert got == {k: (len(ids), pytest.approx(sum(rs) / len(rs)) if rs else None) for k, (ids, rs) in acc.items()}
