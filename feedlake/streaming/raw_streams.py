@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedlake.functions import json as J
 from feedlake.operators.payloads import OK, SNAPSHOT_COLS, explode_records, newest, payload_columns
-from feedlake.plans.feed_runs import feed_counts, read_feed_results, write_feed_results
-from feedlake.sinks.raw_zone import read_raw, stream_raw
+from feedlake.plans.feed_runs import read_feed_results, snapshot_counts, write_feed_results
+from feedlake.sinks.raw_zone import stream_raw
 from feedlake.sources.specs import Specs, as_specs
 from feedlake.streaming import tables
 
@@ -23,26 +23,44 @@ def _run(writer, checkpoint: str, once: bool = True) -> StreamingQuery:
     return query
 
 
-def incremental_refresh(spark: SparkSession, raw_root: str, specs: Specs | DataFrame, results_root: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+def incremental_refresh(
+    spark: SparkSession,
+    raw_root: str,
+    specs: Specs | DataFrame,
+    results_root: str,
+    checkpoint: str,
+    once: bool = True,
+    snapshot_table: str | None = None,
+) -> StreamingQuery:
     """Rebuild the per-feed counts of every feed that received rows in a micro-batch.
 
-    The stream only says which feeds changed; their counts are rebuilt from everything landed so far
-    (partition pruning keeps other feeds' folders unread) and replace those feeds' result folders, so
-    counts are never accumulated and a replayed batch changes nothing. Feeds without new rows are not
-    touched.
+    Each batch's ok rows are merged into a current-snapshot table (one row per request, newest wins;
+    ``snapshot_table``, by default next to the checkpoint). The counts of the feeds present in the batch
+    are then rebuilt from that table, which reflects everything landed so far, and replace those feeds'
+    result folders: counts are never accumulated, a replayed batch changes nothing, other feeds are not
+    touched, and a batch costs the size of the snapshot table rather than of the whole history.
     """
     spec_map = as_specs(specs)
+    verdict, _ = payload_columns(spec_map)
+    table = snapshot_table or checkpoint.rstrip("/") + "-snapshots"
+    keys = ("feed", "request_key")
 
     def rebuild(batch: DataFrame, _epoch: int) -> None:
         feeds = [r[0] for r in batch.select("feed").where(F.col("feed").isNotNull()).distinct().collect()]
         if not feeds:
             return
-        raw = read_raw(spark, raw_root).where(F.col("feed").isin(feeds))
-        write_feed_results(feed_counts(raw, spec_map), results_root)
+        good = batch.where(verdict == F.lit(OK)).select(*SNAPSHOT_COLS)
+        tables.upsert(newest(good, keys, ("fetched_at", "body"), SNAPSHOT_COLS), table, keys, _newest_snapshot)
+        snaps = tables.read_upserted(spark, table, SNAPSHOT_SCHEMA).where(F.col("feed").isin(feeds))
+        write_feed_results(snapshot_counts(snaps, spec_map), results_root)
 
     return _run(stream_raw(spark, raw_root).writeStream.foreachBatch(rebuild), checkpoint, once)
 
 
+def _newest_snapshot(df: DataFrame) -> DataFrame:
+    return newest(df, ("feed", "request_key"), ("fetched_at", "body"), SNAPSHOT_COLS + (tables.BUCKET,))
+
+
 def refreshed_counts(spark: SparkSession, results_root: str) -> DataFrame:
     return read_feed_results(spark, results_root)
 
@@ -69,7 +87,7 @@ def snapshot_upsert_stream(spark: SparkSession, raw_root: str, specs: Specs | Da
     def merge(batch: DataFrame, _epoch: int) -> None:
         good = batch.where(verdict == F.lit(OK)).select(*SNAPSHOT_COLS)
         best = newest(good, keys, ("fetched_at", "body"), SNAPSHOT_COLS)
-        tables.upsert(best, table, keys, lambda df: newest(df, keys, ("fetched_at", "body"), SNAPSHOT_COLS + (tables.BUCKET,)))
+        tables.upsert(best, table, keys, _newest_snapshot)
 
     return _run(stream_raw(spark, raw_root).writeStream.foreachBatch(merge), checkpoint, once)
 
