@@ -74,7 +74,6 @@ def records(body, spec):
 # ---- whole-table statements over plain rows (lists of dicts) ----
 
 import datetime as _dt
-import math as _math
 from collections import defaultdict as _dd
 
 

@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
-
 from feedlake.operators.fetch_reports import retry_outcomes
 from feedlake.sources.fetch import Answer, fetch_feeds
 from feedlake.sources.specs import FeedSpec
