@@ -83,3 +83,32 @@ def test_new_articles_equal_batch_minimum(spark, scratch, source):
     recs = news_records(raw, specs)
     exp = recs.groupBy("id").agg(F.min(F.struct("fetched_at", "request_key")).alias("m")).select("id", "m.fetched_at", "m.request_key")
     assert rows(got) == rows(exp)
+
+
+def test_hourly_late_drop_discards_rows_after_their_window_closed(spark, scratch):
+    import datetime as dt
+
+    from feedlake.sinks.raw_zone import RAW_SCHEMA
+    from feedlake.sources.specs import FeedSpec
+
+    specs = {"news": FeedSpec(feed="news", record_path="$.items", require_array=True)}
+    day = dt.date(2024, 1, 1)
+
+    def rows(*times):
+        return spark.createDataFrame([("news", f"k{i}", day, t, 200, 1, None, '{"items":[]}') for i, t in enumerate(times)], RAW_SCHEMA)
+
+    def at(h, m=0):
+        return dt.datetime(2024, 1, 1, h, m)
+
+    root, checkpoint, target = f"{scratch}/raw", f"{scratch}/ckpt", f"{scratch}/out"
+    batches = [
+        rows(at(6, 5), at(6, 40), at(7, 10)),
+        rows(at(10, 30)),  # moves the watermark to 08:30 (two hours of lateness)
+        rows(at(6, 50), at(9, 15)),  # 06:50 arrives after its window closed; 09:15 is late but in time
+        rows(at(13, 0)),  # closes every window up to 11:00
+    ]
+    for batch in batches:
+        land_raw(batch, root)
+        raw_streams.hourly_fetches_closed(spark, root, specs, target, checkpoint)
+    out = {r.window_start: r.fetches for r in spark.read.parquet(target).collect()}
+    assert out == {at(6): 2, at(7): 1, at(9): 1, at(10): 1}
