@@ -237,3 +237,11 @@ def split_by_verdict(responses: DataFrame, specs: Specs | DataFrame, root: str)
     clean = spark.read.schema(schema).parquet(f"{root}/zone=clean").select(*cols)
     bad = spark.read.schema(schema).parquet(f"{root}/zone=quarantine").select(*cols, "verdict")
     return clean, bad
+
+
+SNAPSHOT_SCHEMA = "feed string, request_key string, run_date date, fetched_at timestamp_ntz, attempts int, body string"
+
+
+def merge_snapshots(df: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Reduce snapshot rows to the newest per request (greatest ``fetched_at``, ties to the greatest body)."""
+    return newest(df, ("feed", "request_key"), ("fetched_at", "body"), tuple(SNAPSHOT_COLS) + tuple(extra))

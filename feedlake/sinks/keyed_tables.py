@@ -1,4 +1,4 @@
-"""Keyed upserts into Parquet tables from micro-batches, standing in for MERGE.
+"""Keyed upserts into Parquet tables, standing in for MERGE (used by streaming batches and daily runs).
 
 The table is partitioned by a hash bucket of its key. A batch rewrites only the buckets it touches:
 their current rows and the batch's rows are merged by a caller-given rule, checkpointed, and written

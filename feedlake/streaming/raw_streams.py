@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlake.functions import json as J
-from feedlake.operators.payloads import OK, SNAPSHOT_COLS, explode_records, newest, payload_columns
+from feedlake.operators.payloads import OK, SNAPSHOT_COLS, SNAPSHOT_SCHEMA, explode_records, merge_snapshots, newest, payload_columns
 from feedlake.plans.feed_runs import read_feed_results, snapshot_counts, write_feed_results
 from feedlake.sinks.raw_zone import stream_raw
 from feedlake.sources.specs import Specs, as_specs
-from feedlake.streaming import tables
+from feedlake.sinks import keyed_tables as tables
 
 
 def _run(writer, checkpoint: str, once: bool = True) -> StreamingQuery:
@@ -58,7 +58,7 @@ def incremental_refresh(
 
 
 def _newest_snapshot(df: DataFrame) -> DataFrame:
-    return newest(df, ("feed", "request_key"), ("fetched_at", "body"), SNAPSHOT_COLS + (tables.BUCKET,))
+    return merge_snapshots(df, (tables.BUCKET,))
 
 
 def refreshed_counts(spark: SparkSession, results_root: str) -> DataFrame:
@@ -92,7 +92,6 @@ def snapshot_upsert_stream(spark: SparkSession, raw_root: str, specs: Specs | Da
     return _run(stream_raw(spark, raw_root).writeStream.foreachBatch(merge), checkpoint, once)
 
 
-SNAPSHOT_SCHEMA = "feed string, request_key string, run_date date, fetched_at timestamp_ntz, attempts int, body string"
 
 
 def hourly_fetches(spark: SparkSession, raw_root: str, specs: Specs | DataFrame, table: str, checkpoint: str, once: bool = True) -> StreamingQuery:

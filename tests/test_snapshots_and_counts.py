@@ -65,3 +65,21 @@ def test_articles(tables):
         g = got[i]
         for k in fields + ("first_seen", "last_seen", "appearances"):
             assert g[k] == pytest.approx(e[k]) if isinstance(e[k], float) else g[k] == e[k], (i, k, g[k], e[k])
+
+
+def test_maintained_snapshot_table_equals_recomputation(spark, scratch, tables):
+    from feedlake.plans.feed_runs import current_snapshots
+    from feedlake.sinks.raw_zone import land_raw, read_raw
+
+    raw, specs = tables["raw"], tables["specs"]
+    root, table = f"{scratch}/raw", f"{scratch}/snapshots"
+    early = raw.where(F.col("fetched_at") < F.lit(dt.datetime(2024, 2, 20)))
+    late = raw.where(~(F.col("fetched_at") < F.lit(dt.datetime(2024, 2, 20))))
+    feeds = list(specs)
+    land_raw(early, root)
+    first = current_snapshots(spark, root, specs, feeds, None, table)
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, payloads.latest_snapshot(early, specs).collect()))
+    land_raw(late, root)
+    second = current_snapshots(spark, root, specs, feeds, late, table)
+    expected = payloads.latest_snapshot(read_raw(spark, root), specs)
+    assert sorted(map(tuple, second.collect())) == sorted(map(tuple, expected.collect()))

@@ -12,7 +12,8 @@ from feedlake.operators.payloads import with_verdict
 from feedlake.plans.feed_runs import feed_counts
 from feedlake.sinks.raw_zone import land_raw
 from feedlake.sources.specs import load_specs
-from feedlake.streaming import raw_streams, tables
+from feedlake.sinks import keyed_tables as tables
+from feedlake.streaming import raw_streams
 from tests.conftest import data_dir
 
 
