@@ -158,13 +158,18 @@ def with_body_rank(df: DataFrame, name: str = "_tie", time: str = "fetched_at",
 
     Downstream, "newest, ties to the greatest body" compares ``(fetch time, rank)`` instead of carrying
     whole bodies. Only fetch times are shuffled to find the times held by several rows; those times
-    are broadcast back when their count is within ``TIE_BROADCAST_LIMIT`` (a shuffle join otherwise),
-    and only their rows are ranked by a window.
+    are broadcast back when their count is within ``TIE_BROADCAST_LIMIT`` (a shuffle join otherwise).
+    Ranks are computed over the distinct (time, body) pairs of those rows, so identical copies collapse
+    on the map side before any window, and joined back on the pair (null bodies compare equal).
     """
     shared = df.groupBy(time).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(time, F.lit(True).alias("_shared"))
     side = F.broadcast(shared) if shared.count() <= TIE_BROADCAST_LIMIT else shared
     marked = df.join(side, time, "left")
-    ranked = marked.where(F.col("_shared")).withColumn(name, F.dense_rank().over(Window.partitionBy(time).orderBy(body)))
+    tied = marked.where(F.col("_shared"))
+    pairs = tied.select(F.col(time).alias("_t"), F.col(body).alias("_b")).distinct()
+    ranks = pairs.withColumn(name, F.dense_rank().over(Window.partitionBy("_t").orderBy("_b")))
+    on = (F.col(time) == F.col("_t")) & F.col(body).eqNullSafe(F.col("_b"))
+    ranked = tied.join(ranks, on, "inner").drop("_t", "_b")
     alone = marked.where(F.col("_shared").isNull()).withColumn(name, F.lit(1))
     return ranked.unionByName(alone).drop("_shared").select(*df.columns, name)
 

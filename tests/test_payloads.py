@@ -164,3 +164,12 @@ def test_profile_json_records(spark, scratch):
         "tags": ("array<string>", 2),
         "topics": ("array<struct<relevance:string,topic:string>>", 1),
     }
+
+
+def test_body_rank_orders_ties_by_body(spark):
+    from feedlake.operators.payloads import with_body_rank
+
+    t1, t2 = dt.datetime(2024, 1, 1, 1), dt.datetime(2024, 1, 1, 2)
+    data = [("news", "a", dt.date(2024, 1, 1), t, 200, 1, None, b) for t, b in [(t1, "b"), (t1, "a"), (t1, "b"), (t1, None), (t2, "z")]]
+    out = with_body_rank(spark.createDataFrame(data, SCHEMA)).select("fetched_at", "body", "_tie").collect()
+    assert sorted((r.fetched_at, r.body or "", r._tie) for r in out) == [(t1, "", 1), (t1, "a", 2), (t1, "b", 3), (t1, "b", 3), (t2, "z", 1)]
