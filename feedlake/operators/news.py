@@ -234,13 +234,14 @@ def news_freshness(arts: DataFrame) -> DataFrame:
     Delays count whole-second boundaries crossed (the floor of the exact difference), so a landing
     half a second before publication is -1 s.
     """
+    from feedlake.operators.quality import nearest_rank
+
     micros = F.timestamp_diff("MICROSECOND", F.col("published"), F.col("first_seen"))
     dated = arts.where(F.col("published").isNotNull()).select("source", "id", F.floor(micros / F.lit(1_000_000)).alias("delay"))
-    return dated.groupBy("source").agg(
-        F.count(F.lit(1)).alias("articles"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY delay)").cast("bigint").alias("median_delay_s"),
-        F.max("delay").cast("bigint").alias("max_delay_s"),
-    )
+    totals = dated.groupBy("source").agg(F.count(F.lit(1)).alias("articles"), F.max("delay").cast("bigint").alias("max_delay_s"))
+    median = nearest_rank(dated, ("source",), "delay", {"median_delay_s": "0.5"}).withColumnRenamed("source", "_source")
+    out = totals.join(median, F.col("source").eqNullSafe(F.col("_source")))
+    return out.select("source", "articles", F.col("median_delay_s").cast("bigint"), "max_delay_s")
 
 
 def news_source_daily(arts: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ side, so the hot request key that is polled all day never lands in a single task
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -216,23 +218,39 @@ def heavy_request_keys(responses: DataFrame, top: int = 20) -> DataFrame:
     )
 
 
-def vendor_latency(replies: DataFrame) -> DataFrame:
-    """Per feed and run date: answers, nearest-rank p50/p95 latency, maximum and error share.
+def nearest_rank(df: DataFrame, group: Sequence[str], value: str, percentiles: dict[str, str]) -> DataFrame:
+    """Exact nearest-rank percentiles per group: the ceil(p * n)-th smallest ``value``.
 
-    ``percentile_disc`` returns the smallest value whose cumulative share reaches p, which is the
-    ceil(p * n)-th smallest.
+    Values are first counted per group and value (combined on the map side), then a running count in
+    value order finds each rank; the window sorts and spills, so a group holding most rows costs disk,
+    not one task's memory. ``percentiles`` maps output names to p as decimal text ("0.95"), which keeps
+    p * n exact.
     """
+    counts = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
+    ordered = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    staged = counts.withColumn("_cum", F.sum("_c").over(ordered)).withColumn("_n", F.sum("_c").over(Window.partitionBy(*group)))
+    picks = [
+        F.min(F.when(F.col("_cum") >= F.ceil(F.lit(p).cast("decimal(10,8)") * F.col("_n")), F.col(value))).alias(name)
+        for name, p in percentiles.items()
+    ]
+    return staged.groupBy(*group).agg(*picks)
+
+
+def vendor_latency(replies: DataFrame) -> DataFrame:
+    """Per feed and run date: answers, nearest-rank p50/p95 latency (see :func:`nearest_rank`), maximum
+    and error share."""
     answers = replies.select("feed", "run_date", F.explode("answers").alias("a")).select(
         "feed", "run_date", F.col("a.status").alias("status"), F.col("a.latency_ms").alias("latency_ms")
     )
     answers = answers.where(F.col("status").isNotNull() & F.col("latency_ms").isNotNull())
-    return answers.groupBy("feed", "run_date").agg(
+    totals = answers.groupBy("feed", "run_date").agg(
         F.count(F.lit(1)).alias("answers"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY latency_ms)").cast("int").alias("p50_ms"),
-        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY latency_ms)").cast("int").alias("p95_ms"),
         F.max("latency_ms").cast("int").alias("max_ms"),
         F.avg(((F.col("status") < 200) | (F.col("status") > 299)).cast("double")).alias("error_share"),
     )
+    ranks = nearest_rank(answers, ("feed", "run_date"), "latency_ms", {"p50_ms": "0.5", "p95_ms": "0.95"})
+    out = totals.join(ranks, ["feed", "run_date"])
+    return out.select("feed", "run_date", "answers", F.col("p50_ms").cast("int"), F.col("p95_ms").cast("int"), "max_ms", "error_share")
 
 
 def vendor_error_classes(responses: DataFrame) -> DataFrame:
