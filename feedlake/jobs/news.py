@@ -70,8 +70,11 @@ def ticker_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ticker_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Connected components of the co-mention graph; lone tickers are their own component."""
-    arts = _articles(spark, tables_dir, ("tickers",))
+    """Connected components of the co-mention graph; lone tickers are their own component.
+
+    The article table is checkpointed once, since both the nodes and the links are read from it.
+    """
+    arts = _articles(spark, tables_dir, ("tickers",)).checkpoint(eager=True)
     nodes = arts.select(F.explode("tickers.ticker").alias("node")).where(F.col("node").isNotNull())
     pairs = news.ticker_comentions(arts)
     comps = graph.connected_components(nodes, pairs, src="ticker_a", dst="ticker_b")
@@ -120,9 +123,15 @@ CUTOFF = dt.date(2024, 3, 1)
 
 
 def sentiment_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train on articles published before March 2024, save the model, label the articles from March on."""
+    """Train on articles published before March 2024, save the model, label the articles from March on.
+
+    Held-out labels never reach training: the model is fitted on earlier articles only and predicts
+    from the later articles' id, title and summary.
+    """
     arts = _articles(spark, tables_dir, ("title", "summary", "published", "overall_label"))
     usable = arts.where(F.col("published").isNotNull() & F.col("title").isNotNull() & F.col("overall_label").isNotNull())
+    # Fitting passes over the training rows several times and prediction once more: build them once.
+    usable = usable.checkpoint(eager=True)
     fitted = model.train_label_model(usable, CUTOFF, work_dir(spark, "label-model"))
     later = usable.where(F.col("published") >= F.lit(CUTOFF)).select("id", "title", "summary")
     return model.predict_labels(fitted, later)

@@ -29,20 +29,25 @@ def connected_components(vertices: DataFrame, edges: DataFrame, node: str = "nod
 
     Min-label propagation with pointer jumping: every round a node takes the smallest label among its
     own, its neighbours' and its label's label, which halves long chains instead of walking them.
-    Stops when no label changes.
+    The per-node labels are broadcast to the edge table when the node count is within
+    ``NODE_BROADCAST_LIMIT``. Stops when no label changes.
     """
     links = _undirected(edges, src, dst).checkpoint(eager=True)
     labels = vertices.select(F.col(node).alias("node")).where(F.col("node").isNotNull()).distinct()
     labels = labels.select("node", F.col("node").alias("label")).checkpoint(eager=True)
     n = labels.count()
     for _ in range(max_iter):
-        spread = links.join(_side(labels.withColumnRenamed("node", "src"), n), "src").select(F.col("dst").alias("node"), "label")
-        jumped = labels.alias("a").join(labels.alias("b"), F.col("a.label") == F.col("b.node")).select(
-            F.col("a.node").alias("node"), F.col("b.label").alias("label")
+        own = labels.select("node", "label", F.col("label").alias("_old"))
+        spread = links.join(_side(labels.withColumnRenamed("node", "src"), n), "src").select(
+            F.col("dst").alias("node"), "label", F.lit(None).cast(own.schema["_old"].dataType).alias("_old")
         )
-        new = labels.unionByName(spread).unionByName(jumped).groupBy("node").agg(F.min("label").alias("label")).checkpoint(eager=True)
-        changed = new.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = new
+        hop = _side(labels.select(F.col("node").alias("_via"), F.col("label").alias("_hop")), n)
+        jumped = labels.join(hop, F.col("label") == F.col("_via")).select("node", F.col("_hop").alias("label"), F.lit(None).cast(own.schema["_old"].dataType).alias("_old"))
+        new = own.unionByName(spread).unionByName(jumped).groupBy("node").agg(F.min("label").alias("label"), F.max("_old").alias("_old"))
+        new = new.checkpoint(eager=True)
+        # Labels only ever decrease, so comparing with the carried old label finds any change.
+        changed = new.where(F.col("label") < F.col("_old")).limit(1).count()
+        labels = new.select("node", "label")
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
