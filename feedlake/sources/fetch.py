@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -100,8 +101,9 @@ def place_credential(row: dict[str, Any]) -> tuple[dict[str, str], dict[str, str
     return params, headers
 
 
-def call_with_retries(transport: Transport, row: dict[str, Any], retries: int) -> tuple[Answer, int]:
-    """Call until an answer needs no retry or ``1 + retries`` attempts are spent."""
+def call_with_retries(transport: Transport, row: dict[str, Any], retries: int, delay_s: float = 0.0) -> tuple[Answer, int]:
+    """Call until an answer needs no retry or ``1 + retries`` attempts are spent, waiting ``delay_s``
+    seconds before each retry."""
     params, headers = place_credential(row)
     context = dict(row)
     attempt = 0
@@ -118,10 +120,17 @@ def call_with_retries(transport: Transport, row: dict[str, Any], retries: int) -
             else:
                 answer = Answer(answer.status, answer.body, None)
             return answer, attempt
+        if delay_s > 0:
+            time.sleep(delay_s)
 
 
 def _fetch_partitions(
-    transport: Transport, retries_by_feed: dict[str, int], default_retries: int, fetched_at: dt.datetime, carry: tuple[str, ...]
+    transport: Transport,
+    retries_by_feed: dict[str, int],
+    default_retries: int,
+    fetched_at: dt.datetime,
+    carry: tuple[str, ...],
+    delay_s: float,
 ):
     columns = ["feed", "request_key", "run_date", "fetched_at", "status", "attempts", "error", "body", *carry]
 
@@ -130,7 +139,7 @@ def _fetch_partitions(
             out = []
             for row in pdf.to_dict("records"):
                 retries = retries_by_feed.get(row.get("feed"), default_retries)
-                answer, attempts = call_with_retries(transport, row, retries)
+                answer, attempts = call_with_retries(transport, row, retries, delay_s)
                 out.append(
                     {
                         "feed": row.get("feed"),
@@ -169,10 +178,12 @@ def fetch_feeds(
     parallelism: int | None = None,
     default_retries: int = 1,
     carry: tuple[str, ...] = (),
+    retry_delay_s: float = 0.0,
 ) -> DataFrame:
     """Fetch every distinct request row on the executors; one response row per request row.
 
-    Retries follow each feed's spec. ``fetched_at`` is the run's time (now when not given).
+    Retries follow each feed's spec, ``retry_delay_s`` apart (short by default: a long wait would idle
+    an executor slot; a scheduler re-running failed requests later is the long-delay retry). ``fetched_at`` is the run's time (now when not given).
     ``parallelism`` spreads the calls over that many tasks, which also caps concurrent calls to the
     vendors; by default a request table scanning as fewer partitions than the cluster's cores is spread
     over the cores. ``carry`` names request columns copied onto each response row. The result is checkpointed to the session's checkpoint folder, so each request is called
@@ -187,6 +198,6 @@ def fetch_feeds(
     if parallelism or todo.rdd.getNumPartitions() < tasks:
         todo = todo.repartition(tasks)
     schema = FETCH_SCHEMA + "".join(f", {c} {requests.schema[c].dataType.simpleString()}" for c in carry)
-    fn = _fetch_partitions(transport or HttpTransport(), retries, default_retries, when, tuple(carry))
+    fn = _fetch_partitions(transport or HttpTransport(), retries, default_retries, when, tuple(carry), retry_delay_s)
     fetched = todo.mapInPandas(fn, schema)
     return fetched.checkpoint(eager=True)

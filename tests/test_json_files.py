@@ -114,3 +114,13 @@ def test_overwrite_keeps_microseconds(spark, scratch):
     df = spark.sql("SELECT timestamp_ntz'2024-01-31 05:54:29.260123' AS t, timestamp_ntz'2024-01-31 05:54:29' AS u")
     json_overwrite(df, dst)
     assert json_scan(spark, dst, schema=df.schema).collect() == df.collect()
+
+
+def test_count_scans_only_the_key_and_sums_to_rows(spark, scratch):
+    src = os.path.join(scratch, "in")
+    write(src, "landed.csv", KEY_LINES)
+    data = json_scan(spark, src, schema="k string, v bigint, other string")
+    counts = group_count(project(data, "k", "v"), "k")
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<k:string>" in plan
+    assert sum(r["count"] for r in counts.collect()) == data.count()

@@ -173,3 +173,16 @@ def test_body_rank_orders_ties_by_body(spark):
     data = [("news", "a", dt.date(2024, 1, 1), t, 200, 1, None, b) for t, b in [(t1, "b"), (t1, "a"), (t1, "b"), (t1, None), (t2, "z")]]
     out = with_body_rank(spark.createDataFrame(data, SCHEMA)).select("fetched_at", "body", "_tie").collect()
     assert sorted((r.fetched_at, r.body or "", r._tie) for r in out) == [(t1, "", 1), (t1, "a", 2), (t1, "b", 3), (t1, "b", 3), (t2, "z", 1)]
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    folder = data_dir("sf0.01")
+    specs = load_specs(spark.read.parquet(f"{folder}/feed_specs.parquet"))
+    raw = spark.read.parquet(f"{folder}/responses.parquet")
+    outs = []
+    for n in (1, 7):
+        df = raw.repartition(n)
+        verdicts = sorted(tuple(r) for r in payloads.classify_payloads(df, specs).select("feed", "request_key", "fetched_at", "verdict").collect())
+        snaps = sorted(tuple(r) for r in payloads.latest_snapshot(df, specs).collect())
+        outs.append((verdicts, snaps))
+    assert outs[0] == outs[1]
