@@ -105,7 +105,7 @@ def request_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checked
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) stating what some jobs return.
+# SQL (DuckDB dialect, tables as views under their names) stating what some jobs return.
 ERROR_CLASSES_SQL = """
 WITH d AS (SELECT feed, run_date, COUNT(*) AS responses FROM responses GROUP BY feed, run_date)
 SELECT r.feed, r.run_date, COALESCE(r.error, 'unknown') AS error, COUNT(*) AS failures, COUNT(*) / ANY_VALUE(d.responses) AS share

@@ -69,7 +69,7 @@ def deduplicated_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw_zone.read_raw(spark, root)
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) stating what some jobs return.
+# SQL (DuckDB dialect, tables as views under their names) stating what some jobs return.
 FEED_STATUS_COLUMNS_SQL = "SELECT feed, status FROM responses"
 
 RESPONSES_PER_FEED_STATUS_SQL = "SELECT feed, status, COUNT(*) AS count FROM responses GROUP BY feed, status"

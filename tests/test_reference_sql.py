@@ -1,4 +1,4 @@
-"""Jobs compared with the reference SQL kept beside them, run by DuckDB over the same tables."""
+"""Jobs compared with the SQL statements kept beside them, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
