@@ -135,3 +135,11 @@ def sentiment_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     fitted = model.train_label_model(usable, CUTOFF, work_dir(spark, "label-model"))
     later = usable.where(F.col("published") >= F.lit(CUTOFF)).select("id", "title", "summary")
     return model.predict_labels(fitted, later)
+
+
+def stories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Articles from different sources that report the same story, grouped into clusters."""
+    from feedlake.operators.stories import story_clusters
+
+    arts = _articles(spark, tables_dir, ("title", "summary", "source")).checkpoint(eager=True)
+    return story_clusters(arts)
