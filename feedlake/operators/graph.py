@@ -1,67 +1,69 @@
 """Graph algorithms as iterated DataFrame joins: connected components and weighted PageRank.
 
 Each iteration is a join and an aggregate; lineage is cut with ``checkpoint()`` into the session's
-checkpoint folder, so a lost executor recomputes at most one step and plans stay short.
+checkpoint folder, so a lost executor recomputes at most one step and plans stay short. How tables are
+joined is left to adaptive execution, which sees their sizes.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Per-node tables (labels, scores) up to this many rows are broadcast to the edge table each step.
-NODE_BROADCAST_LIMIT = 2_000_000
-
 
-def _side(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= NODE_BROADCAST_LIMIT else df
+def _large_star(links: DataFrame) -> DataFrame:
+    """Every larger neighbour of a node is linked to the smallest node around it."""
+    both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    least = both.groupBy("src").agg(F.min("dst").alias("least"))
+    least = least.select("src", F.least("src", "least").alias("least"))
+    return both.where(F.col("dst") > F.col("src")).join(least, "src").select(F.col("dst").alias("src"), F.col("least").alias("dst")).distinct()
 
 
-def _undirected(edges: DataFrame, src: str, dst: str) -> DataFrame:
-    e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).where(
-        F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst"))
-    )
-    return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+def _small_star(links: DataFrame) -> DataFrame:
+    """A node and its smaller neighbours are linked to the smallest of them. Links point downwards."""
+    least = links.groupBy("src").agg(F.min("dst").alias("least"))
+    moved = links.join(least, "src").where(F.col("dst") != F.col("least")).select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+    return moved.unionByName(least.select("src", F.col("least").alias("dst"))).distinct()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, node: str = "node", src: str = "src", dst: str = "dst", max_iter: int = 64) -> DataFrame:
-    """``(node, component, size)``: each node's component is its smallest member.
+def component_roots(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``(node, component)`` for every node that has an edge to another one; the component is its smallest node.
 
-    Min-label propagation with pointer jumping: every round a node takes the smallest label among its
-    own, its neighbours' and its label's label, which halves long chains instead of walking them.
-    The per-node labels are broadcast to the edge table when the node count is within
-    ``NODE_BROADCAST_LIMIT``. Stops when no label changes.
+    Alternates large-star and small-star steps until the links no longer change. Both keep the
+    components and turn them into stars around their smallest nodes, in about the squared logarithm of
+    the longest chain's length; the loop has no limit of its own and never returns unfinished labels.
     """
-    links = _undirected(edges, src, dst).checkpoint(eager=True)
-    labels = vertices.select(F.col(node).alias("node")).where(F.col("node").isNotNull()).distinct()
-    labels = labels.select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    n = labels.count()
-    for _ in range(max_iter):
-        own = labels.select("node", "label", F.col("label").alias("_old"))
-        spread = links.join(_side(labels.withColumnRenamed("node", "src"), n), "src").select(
-            F.col("dst").alias("node"), "label", F.lit(None).cast(own.schema["_old"].dataType).alias("_old")
-        )
-        hop = _side(labels.select(F.col("node").alias("_via"), F.col("label").alias("_hop")), n)
-        jumped = labels.join(hop, F.col("label") == F.col("_via")).select("node", F.col("_hop").alias("label"), F.lit(None).cast(own.schema["_old"].dataType).alias("_old"))
-        new = own.unionByName(spread).unionByName(jumped).groupBy("node").agg(F.min("label").alias("label"), F.max("_old").alias("_old"))
-        new = new.checkpoint(eager=True)
-        # Labels only ever decrease, so comparing with the carried old label finds any change.
-        changed = new.where(F.col("label") < F.col("_old")).limit(1).count()
-        labels = new.select("node", "label")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(F.col("node"), F.col("label").alias("component"), "size")
+    a, b = F.col(src), F.col(dst)
+    links = edges.where(a != b).select(F.greatest(a, b).alias("src"), F.least(a, b).alias("dst")).distinct().checkpoint()
+    before = None
+    while True:
+        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)")), F.bit_xor(F.xxhash64("dst", "src"))).first()
+        if state[0] == 0 or state == before:
+            return links.select(F.col("src").alias("node"), F.col("dst").alias("component")).unionByName(
+                links.select(F.col("dst").alias("node"), F.col("dst").alias("component")).distinct()
+            )
+        before = state
+        links = _small_star(_large_star(links)).checkpoint()
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame, node: str = "node", src: str = "src", dst: str = "dst") -> DataFrame:
+    """``(node, component, size)`` of every vertex: its component is its smallest member."""
+    nodes = vertices.select(F.col(node).alias("node")).where(F.col("node").isNotNull()).distinct()
+    labels = nodes.join(component_roots(edges, src, dst), "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("node", "component", "size")
 
 
-def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight", damping: float = 0.85, tol: float = 1e-12, max_iter: int = 400, check_every: int = 10) -> DataFrame:
+def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight", damping: float = 0.85, tol: float = 1e-12, check_every: int = 10) -> DataFrame:
     """``(node, score)`` of weighted PageRank on an undirected graph given as one row per edge.
 
     score_i = (1 - d) / N + d * sum_j score_j * w_ij / W_j with W_j the weight at node j. Power
     iteration from the uniform vector; every ``check_every`` steps the scores are checkpointed and the
-    largest change tested against ``tol``. Every node has an edge, so each step is one join of the
-    edge table with the scores (broadcast when the node count is within ``NODE_BROADCAST_LIMIT``) and
-    one aggregate.
+    largest change tested against ``tol``. Each step shrinks the error by ``damping`` at least, so
+    log(tol) / log(damping) steps always reach it: the result is finished in either case. Every node
+    has an edge, so each step is one join of the edge table with the scores and one aggregate.
     """
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).cast("double").alias("w")).where(
         F.col("src") != F.col("dst")
@@ -75,13 +77,11 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
         return nodes.select("node", F.lit(None).cast("double").alias("score"))
     base = (1.0 - damping) / n
     scores = nodes.select("node", F.lit(1.0 / n).alias("score"))
-    done = 0
-    while done < max_iter:
+    for _ in range(math.ceil(math.log(tol / 2) / math.log(damping) / check_every)):
         previous = scores
         for _ in range(check_every):
-            flow = moves.join(_side(scores.withColumnRenamed("node", "src"), n), "src").groupBy("dst").agg(F.sum(F.col("p") * F.col("score")).alias("f"))
+            flow = moves.join(scores.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(F.sum(F.col("p") * F.col("score")).alias("f"))
             scores = flow.select(F.col("dst").alias("node"), (F.lit(base) + F.lit(damping) * F.col("f")).alias("score"))
-        done += check_every
         scores = scores.checkpoint(eager=True)
         delta = scores.alias("s").join(previous.alias("p"), "node").agg(F.max(F.abs(F.col("s.score") - F.col("p.score")))).first()[0]
         if delta is None or delta < tol:

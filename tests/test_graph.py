@@ -39,3 +39,11 @@ def test_pagerank_solves_the_linear_system(spark):
     assert sum(got.values()) == pytest.approx(1.0, abs=1e-9)
     for name in names:
         assert got[name] == pytest.approx(exact[idx[name]], abs=1e-11)
+
+
+def test_a_long_shuffled_chain_is_one_component(spark):
+    order = np.random.default_rng(4).permutation(1000).tolist()
+    chain = spark.createDataFrame(list(zip(order, order[1:])), "src long, dst long")
+    nodes = spark.createDataFrame([(n,) for n in [*order, 5000]], "node long")
+    got = {r.node: (r.component, r.size) for r in connected_components(nodes, chain).collect()}
+    assert got == {**{n: (0, 1000) for n in order}, 5000: (5000, 1)}
