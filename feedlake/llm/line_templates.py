@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 _BLANKS = " \t\x0b\f\r"
 _BETWEEN = "[ \\t\\x0b\\f\\r]+"
-_VARIABLE = "[^ ]*[0-9][^ ]*"
+_VARIABLE = "(?<![^ ])[^ 0-9]*+[0-9][^ ]*"  # starts at a token only, so that long tokens are read once
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_docs: int = 20, max_tokens: int = 20, depth: int = 3, alike: float = 0.7) -> DataFrame:

@@ -28,7 +28,7 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _HINT = re.compile(r"[0-9@]")
 _TOKEN = re.compile(r"[^\W\d_]+|[0-9]+|[^\w\s]|_")
-_AREA = re.compile(r"[^\s]*[0-9@][^\s]*(?:\s{1,2}(?:[^\s]*[0-9@][^\s]*|[^\w\s]+))*")
+_WORD = re.compile(r"\S+")
 _LOCAL_CHARS = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 
 
@@ -168,14 +168,21 @@ def best_spans(text: str, weights: np.ndarray) -> list[tuple[str, int, int]]:
 
 def _areas(text: str) -> Iterator[tuple[int, int]]:
     """Stretches of words with digits or @, which alone can hold a span; cut where one grows past 400 characters."""
-    for m in _AREA.finditer(text):
-        at = m.start()
-        while m.end() - at > 400:
+    found: list[list[int]] = []
+    for m in _WORD.finditer(text):
+        a, b = m.span()
+        if _HINT.search(text, a, b):
+            if found and a - found[-1][1] <= 2:
+                found[-1][1] = b
+            else:
+                found.append([a, b])
+    for at, end in found:
+        while end - at > 400:
             cut = text.rfind(" ", at, at + 400)
             cut = at + 400 if cut <= at else cut
             yield at, cut
             at = cut
-        yield at, m.end()
+        yield at, end
 
 
 def disguised(text: str, spans: list[tuple[str, int, int]], turn: int) -> tuple[str, list[tuple[str, int, int]]]:
