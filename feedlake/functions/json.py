@@ -94,18 +94,26 @@ def _numeric_or_text(node: Column) -> Column:
     return k.startswith("DECIMAL") | k.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "STRING")
 
 
+def _readable(node: Column) -> Column:
+    """True for JSON numbers and for text that writes a decimal number, which NaN, Infinity and 1d do not."""
+    text = F.try_variant_get(node, "$", "string")
+    return _numeric_or_text(node) & ((kind(node) != "STRING") | text.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"))
+
+
 def number(rec: Column, *names: str, dtype: str = "double") -> Column:
     """A JSON number, or text holding one, converted to ``dtype``; null otherwise (booleans included)."""
     node = get(rec, *names)
-    return F.when(_numeric_or_text(node), F.try_variant_get(node, "$", dtype))
+    return F.when(_readable(node), F.try_variant_get(node, "$", dtype))
 
 
 def integer(rec: Column, *names: str, dtype: str = "bigint") -> Column:
     """A JSON number or numeric text holding a whole number, as ``dtype``; null for fractions and others."""
     node = get(rec, *names)
+    text = F.try_variant_get(node, "$", "string")
+    written = F.regexp_extract(text, r"^\s*([+-]?[0-9]+)(\.0*)?\s*$", 1)
     exact = F.try_variant_get(node, "$", "decimal(38,8)")
-    whole = F.when(_numeric_or_text(node) & (exact == F.floor(exact)), exact)
-    return whole.try_cast(dtype)
+    powers = F.when(text.rlike("[eE]") & (exact == F.floor(exact)), exact.cast("decimal(38,0)"))
+    return F.when(_readable(node), F.coalesce(F.nullif(written, F.lit("")).try_cast("decimal(38,0)"), powers)).try_cast(dtype)
 
 
 def is_json_integer(node: Column) -> Column:

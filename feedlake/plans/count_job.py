@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from feedlake.operators.tables import group_count, project
 from feedlake.sinks.json_files import json_overwrite
 from feedlake.sources.json_files import json_scan
-from feedlake.storage import overlaps
+from feedlake.storage import default_file_system, overlaps
 
 
 def count_job(
@@ -30,7 +30,7 @@ def count_job(
     """
     if key not in cols:
         raise ValueError(f"key {key!r} must be one of the kept columns {list(cols)!r}")
-    if overlaps(src, dst):
+    if overlaps(src, dst, default_file_system(spark)):
         raise ValueError(f"output folder {dst!r} overlaps input folder {src!r}")
     data = json_scan(spark, src, schema=schema)
     result = group_count(project(data, *cols), key, out=out)

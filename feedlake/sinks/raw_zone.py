@@ -28,16 +28,10 @@ PARTITIONS = ("feed", "run_date")
 def land_raw(responses: DataFrame, root: str) -> None:
     """Append responses unchanged under ``root``, partitioned by feed and run date; never replaces.
 
-    Spark's writer sorts each task's rows by partition and writes one file per partition it holds, so a
-    large landing makes few files per task without a shuffle (and a hot feed and day stays spread over
-    many tasks). An input scanning as fewer partitions than the cluster has cores is first clustered
-    by feed and run date, so its tasks write disjoint folders in parallel instead of one task writing
-    them all in turn.
+    Rows are rebalanced by feed and run date: small days are merged into one task and file, and a day
+    with many rows is split over several.
     """
-    rows = responses.select(*RAW_COLUMNS)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < cores:
-        rows = rows.repartition(cores, *PARTITIONS)
+    rows = responses.select(*RAW_COLUMNS).hint("rebalance", *PARTITIONS)
     rows.write.mode("append").partitionBy(*PARTITIONS).parquet(root)
 
 

@@ -11,7 +11,6 @@ def json_scan(
     path: str | list[str],
     schema: T.StructType | str | None = None,
     multiline: bool = False,
-    sampling_ratio: float | None = None,
 ) -> DataFrame:
     """Read JSON into rows: one value per line, a root array giving a row per element.
 
@@ -19,12 +18,9 @@ def json_scan(
     schema skips the inference pass; a string field then receives the text of any JSON value. Files are
     read whatever their suffix. ``multiline`` reads one indented document per file; on JSON-lines input
     it keeps only the first value, so it is never guessed. Inference reads the whole input once before
-    the job runs; ``sampling_ratio`` infers from that fraction of the rows instead (a field seen only
-    outside the sample is then missed), and a given schema skips inference altogether.
+    the job runs; a given schema skips it.
     """
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    elif sampling_ratio is not None:
-        reader = reader.option("samplingRatio", sampling_ratio)
     return reader.json(path, multiLine=multiline)

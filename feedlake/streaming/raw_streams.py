@@ -52,7 +52,7 @@ def incremental_refresh(
         good = batch.where(verdict == F.lit(OK)).select(*SNAPSHOT_COLS)
         tables.upsert(newest(good, keys, ("fetched_at", "body"), SNAPSHOT_COLS), table, keys, _newest_snapshot)
         snaps = tables.read_upserted(spark, table, SNAPSHOT_SCHEMA).where(F.col("feed").isin(feeds))
-        write_feed_results(snapshot_counts(snaps, spec_map), results_root)
+        write_feed_results(snapshot_counts(snaps, spec_map), results_root, feeds)
 
     return _run(stream_raw(spark, raw_root).writeStream.foreachBatch(rebuild), checkpoint, once)
 

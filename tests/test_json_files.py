@@ -124,10 +124,3 @@ def test_count_scans_only_the_key_and_sums_to_rows(spark, scratch):
     plan = counts._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<k:string>" in plan
     assert sum(r["count"] for r in counts.collect()) == data.count()
-
-
-def test_scan_with_sampled_inference(spark, scratch):
-    src = os.path.join(scratch, "in")
-    write(src, "x.csv", "".join(f'{{"k":"v{i}","n":{i}}}\n' for i in range(200)))
-    df = json_scan(spark, src, sampling_ratio=0.5)
-    assert set(df.columns) == {"k", "n"} and df.count() == 200
