@@ -213,7 +213,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     empty. Rows that share an id are in the order of a hash of their texts; those with the same text too
     count as one. A null id is smaller than any other. ``length`` must be over 32.
     """
-    tie = F.pmod(F.xxhash64("text"), F.lit(1 << 40))
+    # Never null, so both joins below read the texts in the same way and share one shuffle of them.
+    tie = F.coalesce(F.pmod(F.xxhash64("text"), F.lit(1 << 40)), F.lit(0))
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63))).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     texts = texts.select("id", tie.alias("same"), "text")
     found = texts.mapInArrow(partial(_anchor_rows, length=length), "id long, same long, at long, key long")
