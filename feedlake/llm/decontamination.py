@@ -21,16 +21,31 @@ from feedlake.llm.words import flat, shingles, slices, word_hashes
 
 RADIUS = 23  # bits; of 8 blocks of 8 bits, one then differs in 2 bits at most
 ITEMS_AT_ONCE = 20_000  # items sent to the tasks together; more items are searched in further passes
+STRETCH = 8192  # window starts searched together, which bounds the memory that a long text takes
 _NEAR = np.array([0, *(1 << b for b in range(8)), *((1 << a) | (1 << b) for a, b in combinations(range(8), 2))], np.uint8)
 
 
-def fingerprints(hashes: np.ndarray, weights: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-    """SimHash of the ``size`` shingles from each start on, as 8 bytes each."""
+def bit_sums(hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Running SimHash votes for each of 64 bits, from which every window's fingerprint follows."""
     bits = np.unpackbits(hashes.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1)
-    summed = np.concatenate([np.zeros((1, 64)), np.cumsum(np.where(bits, weights[:, None], -weights[:, None]), 0)])
+    return np.concatenate([np.zeros((1, 64)), np.cumsum(np.where(bits, weights[:, None], -weights[:, None]), 0)])
+
+
+def fingerprints(summed: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """SimHash of the ``size`` shingles from each start on, as 8 bytes each."""
     return np.packbits(summed[starts + size] > summed[starts] + 1e-9, axis=1)
 
 
+def stretches(found: np.ndarray, reach: int) -> Iterator[tuple[int, int]]:
+    """Ranges of shingles that hold every window of up to ``reach`` shingles with a found one among them."""
+    at = np.flatnonzero(found)
+    gaps = np.flatnonzero(np.diff(at) > 2 * reach)
+    for first, last in zip(at[np.append(0, gaps + 1)].tolist(), at[np.append(gaps, -1)].tolist()):
+        end = min(last + reach, len(found))
+        for start in range(max(first - reach + 1, 0), end, STRETCH):
+            yield start, min(start + STRETCH + reach - 1, end)
+
+
 class ItemIndex:
     """The shingles, weights and fingerprints of a set of items, by the number of shingles."""
 
@@ -44,16 +59,19 @@ class ItemIndex:
         self.slots[self.known >> np.uint64(44)] = True
         self.ids, self.sizes = ids, {}
         sizes, weights = np.diff(bounds), self.weigh(hashes)[1]
+        self.reach = int(sizes.max(initial=0))
         for size in np.unique(sizes[sizes > 0]).tolist():
             items = np.flatnonzero(sizes == size)
-            prints = np.concatenate([fingerprints(hashes[a : a + size], weights[a : a + size], np.zeros(1, int), size) for a in bounds[items]])
-            near = [[np.zeros(0, np.int64)] * 256 for _ in range(8)]
+            spans = [slice(a, a + size) for a in bounds[items].tolist()]
+            prints = np.concatenate([fingerprints(bit_sums(hashes[s], weights[s]), np.zeros(1, int), size) for s in spans])
+            held = np.zeros(len(self.known), bool)  # the shingles that items of this size have
+            held[np.searchsorted(self.known, np.concatenate([hashes[s] for s in spans]))] = True
+            near = []  # by block: the items whose block is nearly equal to each value, and where they begin
             for block in range(8):
                 value = (prints[:, block, None] ^ _NEAR).ravel()
                 owner = np.repeat(np.arange(len(items)), len(_NEAR))
-                for v in np.unique(value).tolist():
-                    near[block][v] = owner[value == v]
-            self.sizes[size] = items, prints, near
+                near.append((owner[np.argsort(value, kind="stable")], np.concatenate([[0], np.cumsum(np.bincount(value, minlength=256))])))
+            self.sizes[size] = items, prints, held, near
 
     def weigh(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """``(is in an item, weight)`` of shingles."""
@@ -67,29 +85,53 @@ class ItemIndex:
         found[found] = np.isin(hashes[found], self.known)
         return found
 
+    def near_items(self, marks: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """``(window, item)`` pairs within the radius, the nearest first."""
+        items, prints, _, near = self.sizes[size]
+        pairs = []
+        for block, (owners, begin) in enumerate(near):
+            first, last = begin[marks[:, block]], begin[marks[:, block].astype(int) + 1]
+            counts = last - first
+            window = np.repeat(np.arange(len(marks)), counts)
+            pairs.append(window * len(items) + owners[np.arange(len(window)) + np.repeat(first - np.cumsum(counts) + counts, counts)])
+        window, item = np.divmod(np.unique(np.concatenate(pairs)), len(items))
+        apart = np.bitwise_count(marks[window] ^ prints[item]).sum(1)
+        order = np.argsort(apart, kind="stable")[: np.count_nonzero(apart <= RADIUS)]
+        return window[order], items[item[order]]
+
+    def similarity(self, window: np.ndarray, item: int) -> float:
+        """Weighted Jaccard similarity of a window's distinct shingles and an item's."""
+        window = np.unique(window)
+        both = self.weigh(np.intersect1d(window, self.sets[item], assume_unique=True))[1].sum()
+        return float(both / (self.weigh(window)[1].sum() + self.weigh(self.sets[item])[1].sum() - both))
+
     def search(self, hashes: np.ndarray, least: float) -> Iterator[tuple[int, int, int, float]]:
         """``(item, first shingle, shingles, similarity)`` of the best window of each item in one text."""
         found, weights = self.weigh(hashes)
         if not found.any():
             return
-        held, whole = (np.concatenate([[0.0], np.cumsum(w)]) for w in (weights * found, weights))
-        best: dict[int, tuple[int, int, float]] = {}
-        for size, (items, prints, near) in self.sizes.items():
-            starts = np.arange(len(hashes) - size + 1)
-            # Half the bound, as shingles that a window repeats count once in the similarity.
-            starts = starts[held[starts + size] - held[starts] >= least / 2 * (whole[starts + size] - whole[starts])]
-            if not len(starts):
-                continue
-            for start, mark in zip(starts.tolist(), fingerprints(hashes, weights, starts, size)):
-                near_by = np.unique(np.concatenate([near[block][v] for block, v in enumerate(mark.tolist())]))
-                for k in near_by[np.bitwise_count(prints[near_by] ^ mark).sum(1) <= RADIUS].tolist():
-                    item, window = int(items[k]), np.unique(hashes[start : start + size])
-                    both = self.weigh(np.intersect1d(window, self.sets[item], assume_unique=True))[1].sum()
-                    alike = both / (self.weigh(window)[1].sum() + self.weigh(self.sets[item])[1].sum() - both)
-                    if alike >= least and alike > best.get(item, (0, 0, 0.0))[2]:
-                        best[item] = start, size, float(alike)
-        for item, (start, size, alike) in best.items():
-            yield self.ids[item], start, size, alike
+        best: dict[int, tuple[float, int, int]] = {}
+        for begin, end in stretches(found, self.reach):
+            part, weight, known = hashes[begin:end], weights[begin:end], found[begin:end]
+            held, whole = (np.concatenate([[0.0], np.cumsum(w)]) for w in (weight * known, weight))
+            places, summed = np.searchsorted(self.known, part[known]), None
+            for size, (_, _, own, _) in self.sizes.items():
+                if size > len(part) or not own[places].any():
+                    continue
+                # Half the bound, as shingles that a window repeats count once in the similarity.
+                starts = np.flatnonzero(held[size:] - held[:-size] >= least / 2 * (whole[size:] - whole[:-size]))
+                if not len(starts):
+                    continue
+                summed = bit_sums(part, weight) if summed is None else summed
+                for k, item in zip(*(x.tolist() for x in self.near_items(fingerprints(summed, starts, size), size))):
+                    if item in best and best[item][0] > 1 - 1e-9:
+                        continue
+                    start = int(starts[k])
+                    alike = self.similarity(part[start : start + size], item)
+                    if alike >= least:
+                        best[item] = max(best.get(item, (0.0, 0, 0)), (alike, -begin - start, size))
+        for item, (alike, start, size) in best.items():
+            yield self.ids[item], -start, size, alike
 
 
 def _search(batches: Iterator[pa.RecordBatch], index, words: int, least: float) -> Iterator[pa.RecordBatch]:
