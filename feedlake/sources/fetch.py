@@ -31,6 +31,7 @@ FETCH_SCHEMA = (
     "feed string, request_key string, run_date date, fetched_at timestamp_ntz, "
     "status int, attempts int, error string, body string"
 )
+HELD_CHARACTERS = 16 << 20  # of bodies that a task holds before it hands them on
 REQUEST_COLUMNS = ("feed", "request_key", "run_date", "url", "params", "auth_mode", "auth_name", "secret_env")
 
 
@@ -134,10 +135,16 @@ def _fetch_partitions(
 ):
     columns = ["feed", "request_key", "run_date", "fetched_at", "status", "attempts", "error", "body", *carry]
 
+    def frame_of(rows: list[dict[str, Any]]) -> pd.DataFrame:
+        return pd.DataFrame(rows, columns=columns).astype({"status": "Int32", "attempts": "Int32"})
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
+            out, held = [], 0
             for row in pdf.to_dict("records"):
+                if held >= HELD_CHARACTERS:
+                    yield frame_of(out)
+                    out, held = [], 0
                 retries = retries_by_feed.get(row.get("feed"), default_retries)
                 answer, attempts = call_with_retries(transport, row, retries, delay_s)
                 out.append(
@@ -153,10 +160,8 @@ def _fetch_partitions(
                         **{c: row.get(c) for c in carry},
                     }
                 )
-            frame = pd.DataFrame(out, columns=columns)
-            frame["status"] = frame["status"].astype("Int32")
-            frame["attempts"] = frame["attempts"].astype("Int32")
-            yield frame
+                held += len(answer.body or "")
+            yield frame_of(out)
 
     return run
 
@@ -185,18 +190,16 @@ def fetch_feeds(
     Retries follow each feed's spec, ``retry_delay_s`` apart (short by default: a long wait would idle
     an executor slot; a scheduler re-running failed requests later is the long-delay retry). ``fetched_at`` is the run's time (now when not given).
     ``parallelism`` spreads the calls over that many tasks, which also caps concurrent calls to the
-    vendors; by default a request table scanning as fewer partitions than the cluster's cores is spread
-    over the cores. ``carry`` names request columns copied onto each response row. The result is checkpointed to the session's checkpoint folder, so each request is called
-    once per attempt however often the result is used.
+    vendors; by default there is one task for each of the cluster's cores. ``carry`` names request columns
+    copied onto each response row. The result is checkpointed to the session's checkpoint folder, so each
+    request is called once per attempt however often the result is used.
     """
     spec_map = as_specs(specs)
     retries = {name: spec.retries for name, spec in spec_map.items()}
     when = fetched_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     todo = distinct_requests(requests)
     spark = requests.sparkSession
-    tasks = parallelism or spark.sparkContext.defaultParallelism
-    if parallelism or todo.rdd.getNumPartitions() < tasks:
-        todo = todo.repartition(tasks)
+    todo = todo.repartition(parallelism or spark.sparkContext.defaultParallelism)
     schema = FETCH_SCHEMA + "".join(f", {c} {requests.schema[c].dataType.simpleString()}" for c in carry)
     fn = _fetch_partitions(transport or HttpTransport(), retries, default_retries, when, tuple(carry), retry_delay_s)
     fetched = todo.mapInPandas(fn, schema)

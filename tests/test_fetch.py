@@ -5,7 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pandas as pd
+
 from feedlake.operators.fetch_reports import retry_outcomes
+from feedlake.sources import fetch
 from feedlake.sources.fetch import Answer, fetch_feeds
 from feedlake.sources.specs import FeedSpec
 
@@ -56,6 +59,14 @@ def requests(spark):
     return spark.createDataFrame(rows, SCHEMA)
 
 
+def test_bodies_are_handed_on_by_size(monkeypatch):
+    monkeypatch.setattr(fetch, "HELD_CHARACTERS", 100)
+    run = fetch._fetch_partitions(lambda call: Answer(200, "x" * 60), {}, 0, dt.datetime(2024, 1, 1), (), 0.0)
+    asked = pd.DataFrame({"feed": "n", "request_key": list("abcde"), "url": "https://n.example"})
+    frames = list(run(iter([asked])))
+    assert [list(f["request_key"]) for f in frames] == [["a", "b"], ["c", "d"], ["e"]]
+
+
 def test_fetch(spark):
     os.environ["FEEDLAKE_TEST_TOKEN"] = SECRET
     spark.sparkContext.environment["FEEDLAKE_TEST_TOKEN"] = SECRET
