@@ -10,7 +10,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-CACHED_PIECES = 600_000  # distinct pieces that a task keeps encoded; beyond it, it starts afresh
+CACHED_PIECES = 600_000  # distinct pieces that a worker process keeps encoded; beyond it, it starts afresh
 _DOUBLE_SPACE = re.compile(r"\s\s")
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
@@ -77,10 +77,16 @@ class PieceEncoder:
         return ids, np.diff(texts_end, prepend=0)
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> PieceEncoder:
+    """One encoder for all tasks of a worker process, with the pieces it has seen."""
+    return PieceEncoder(tokenizer_json)
+
+
 def _encode(batches: Iterator[pa.RecordBatch], tokenizer_json, end_id: int) -> Iterator[pa.RecordBatch]:
     from feedlake.llm.words import slices
 
-    encoder, part, position = PieceEncoder(tokenizer_json.value), TaskContext.get().partitionId(), 0
+    encoder, part, position = _encoder(tokenizer_json.value), TaskContext.get().partitionId(), 0
     for rows, _, _ in slices(batches):
         ids, lengths = encoder.encode([t or "" for t in rows.column(1).to_pylist()])
         lengths += 1
