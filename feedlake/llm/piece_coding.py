@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 from itertools import chain
 
 import numpy as np
@@ -255,8 +255,14 @@ def _lists(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)), pa.array(ids))
 
 
+@lru_cache(maxsize=1)
+def _coder(vocabulary) -> PieceCoder:
+    """One coder for all tasks of a worker process, with the words it has segmented."""
+    return PieceCoder(vocabulary.value)
+
+
 def _encode(batches: Iterator[pa.RecordBatch], vocabulary) -> Iterator[pa.RecordBatch]:
-    coder = PieceCoder(vocabulary.value)
+    coder = _coder(vocabulary)
     for rows, data, offsets in slices(batches):
         ids, lengths = coder.encode([mark(t or "") for t in rows.column(1).to_pylist()])
         decoded, sizes = coder.decode_all(ids, lengths)
@@ -275,7 +281,7 @@ def _cut(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBat
 
 
 def _transfers(batches: Iterator[pa.RecordBatch], vocabulary) -> Iterator[pa.RecordBatch]:
-    coder = PieceCoder(vocabulary.value)
+    coder = _coder(vocabulary)
     for rows in batches:
         scores = [coder.transfer(t, n).ravel() for n, t in zip(rows.column(2).to_pylist(), rows.column(3).to_pylist())]
         yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), pa.array(scores, pa.list_(pa.float64()))], ["key", "chunk", "scores"])
@@ -295,7 +301,7 @@ def _borders(rows, reach: int):
 
 
 def _trace(batches: Iterator[pa.RecordBatch], vocabulary) -> Iterator[pa.RecordBatch]:
-    coder = PieceCoder(vocabulary.value)
+    coder = _coder(vocabulary)
     for rows in batches:
         chunks = zip(*(rows.column(c).to_pylist() for c in ("text", "size", "enter", "leave")))
         ids = _lists(*coder.encode([text[enter : size + leave] for text, size, enter, leave in chunks]))
@@ -303,7 +309,7 @@ def _trace(batches: Iterator[pa.RecordBatch], vocabulary) -> Iterator[pa.RecordB
 
 
 def _decode(batches: Iterator[pa.RecordBatch], vocabulary) -> Iterator[pa.RecordBatch]:
-    coder = PieceCoder(vocabulary.value)
+    coder = _coder(vocabulary)
     for rows in batches:
         for part in (rows.slice(k, 100) for k in range(0, rows.num_rows, 100)):
             texts = [None if i is None else coder.decode(i) for i in part.column(1).to_pylist()]
@@ -340,7 +346,7 @@ def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text
 def _decode_giant(batches: Iterator[pa.RecordBatch], vocabulary) -> Iterator[pa.RecordBatch]:
     import hashlib
 
-    coder = PieceCoder(vocabulary.value)
+    coder = _coder(vocabulary)
     for rows in batches:
         digests = [hashlib.sha256(mark(coder.decode(i)).encode()).hexdigest() for i in rows.column(1).to_pylist()]
         yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), pa.array(digests)], ["key", "ids", "digest"])
