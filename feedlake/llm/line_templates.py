@@ -2,7 +2,8 @@
 
 A line goes down a tree of fixed depth: by its number of tokens, then by its leading tokens, where tokens
 with digits count as variable. In its leaf it takes the template of the most frequent line that it matches
-in enough tokens. Everything is an aggregate or a join on these keys.
+in enough tokens. Everything is an aggregate or a join on these keys; hashes stand for the lines except in
+leaves that enough documents reach.
 """
 
 from __future__ import annotations
@@ -10,16 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_BLANKS = " \t\x0b\f\r"
+LEAVES_BROADCAST = 1_000_000  # leaves up to this many are sent to the scan; beyond it they are joined by a shuffle
 _BETWEEN = "[ \\t\\x0b\\f\\r]+"
-_VARIABLE = "(?<![^ ])[^ 0-9]*+[0-9][^ ]*"  # starts at a token only, so that long tokens are read once
+_VARIABLE = "(?<![^ \\n])[^ \\n0-9]*+[0-9][^ \\n]*"  # starts at a token only, so that long tokens are read once
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_docs: int = 20, max_tokens: int = 20, depth: int = 3, alike: float = 0.7) -> DataFrame:
     """``docs`` with the lines of recurring templates cut from the text, and ``n_lines`` and ``n_dropped``.
 
-    A template recurs when its lines stand in ``min_docs`` documents, next to as many different lines: a
-    line that recurs only because whole documents were copied stays. ``depth`` leading tokens lead to a
+    A template recurs when its lines stand in ``min_docs`` different documents. Copies of a document count
+    once: documents are told apart by a line of their own, and those that have none by their templates. So
+    a line that recurs only because whole documents were copied stays. ``depth`` leading tokens lead to a
     leaf. A line takes the template of the leaf's most frequent line when a share of ``alike`` of their
     tokens is equal; otherwise it is its own template. Lines of more than ``max_tokens`` tokens are prose
     and stay, and so do blank lines. A null text stays null with no lines. A text that loses all its lines
@@ -27,8 +29,9 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     already called ``n_lines`` or ``n_dropped`` are replaced.
     """
     key = [F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("_id"), F.xxhash64(text_col).alias("_text")]
-    placed = _placed(docs.where(F.col(text_col).isNotNull()), key, F.col(text_col), max_tokens).checkpoint()
-    cut = placed.join(_recurring(placed, min_docs, depth, alike), "form", "left_semi")
+    lines = _lines(docs.where(F.col(text_col).isNotNull()), key, F.col(text_col), depth, max_tokens)
+    placed = lines.drop("tokens").checkpoint()
+    cut = placed.join(_recurring(placed, _templates(lines, placed, min_docs, alike), min_docs), "form", "left_semi")
     cut = cut.groupBy("_id", "_text").agg(F.collect_set("at").alias("_cut"))
     marked = docs.withColumns({"_id": key[0], "_text": key[1]}).join(cut, ["_id", "_text"], "left")
     lines = F.split(F.col(text_col), "\n")
@@ -39,25 +42,34 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     return marked.withColumns(counts).withColumn(text_col, text).drop("_id", "_text", "_cut")
 
 
-def _placed(docs: DataFrame, key: list[Column], text: Column, max_tokens: int) -> DataFrame:
-    """``(_id, _text, at, form, around)`` of every short line: its tokens with variable fields, and its neighbours."""
-    lines = docs.select(*key, F.split(text, "\n").alias("lines"))
-    around = F.transform("lines", lambda _, i: F.xxhash64(F.get("lines", i - 1), F.get("lines", i + 1)))
-    lines = lines.select("_id", "_text", F.posexplode(F.arrays_zip("lines", around.alias("around"))).alias("at", "line"))
-    tokens = F.regexp_replace(F.btrim("line.lines", F.lit(_BLANKS)), _BETWEEN, " ")
-    lines = lines.select("_id", "_text", "at", tokens.alias("tokens"), "line.around").where("tokens != ''")
-    lines = lines.where(F.length("tokens") - F.length(F.translate("tokens", " ", "")) < max_tokens)
-    return lines.withColumn("form", F.regexp_replace("tokens", _VARIABLE, "<*>")).drop("tokens")
+def _lines(docs: DataFrame, key: list[Column], text: Column, depth: int, max_tokens: int) -> DataFrame:
+    """``(_id, _text, at, tokens, form, leaf)`` of every short line: its tokens with variable fields, their hash
+    and the hash of their number and the leading ones."""
+    forms = F.regexp_replace(F.regexp_replace(text, _BETWEEN, " "), _VARIABLE, "<*>")
+    lines = docs.select(*key, F.posexplode(F.split(forms, "\n")).alias("at", "tokens")).withColumn("tokens", F.trim("tokens")).where("tokens != ''")
+    gaps = F.length("tokens") - F.length(F.translate("tokens", " ", ""))
+    return lines.where(gaps < max_tokens).withColumns({"form": F.xxhash64("tokens"), "leaf": F.xxhash64(gaps, F.substring_index("tokens", " ", depth))})
 
 
-def _recurring(placed: DataFrame, min_docs: int, depth: int, alike: float) -> DataFrame:
+def _templates(lines: DataFrame, placed: DataFrame, min_docs: int, alike: float) -> DataFrame:
+    """``(form, template)`` of the lines in leaves that ``min_docs`` different texts reach."""
+    leaves = placed.groupBy("leaf").agg(F.count_distinct("_text").alias("docs")).where(F.col("docs") >= min_docs).select("leaf").checkpoint()
+    leaves = F.broadcast(leaves) if leaves.count() <= LEAVES_BROADCAST else leaves
+    docs = placed.join(leaves, "leaf", "left_semi").groupBy("form").agg(F.count_distinct("_text").alias("docs"))
+    forms = lines.select("leaf", "form", "tokens").join(leaves, "leaf", "left_semi").distinct().join(docs, "form")
+    forms = forms.withColumn("tokens", F.split("tokens", " ")).checkpoint()
+    leaders = forms.groupBy("leaf").agg(F.max_by(F.struct("form", "tokens"), F.struct("docs", "form")).alias("leader"))
+    equal = F.size(F.filter(F.zip_with("tokens", "leader.tokens", lambda a, b: a == b), lambda same: same))
+    template = F.when(equal >= alike * F.size("tokens"), F.col("leader.form")).otherwise(F.col("form"))
+    return forms.join(leaders, "leaf").select("form", template.alias("template"))
+
+
+def _recurring(placed: DataFrame, templates: DataFrame, min_docs: int) -> DataFrame:
     """The forms whose templates recur."""
-    once = placed.groupBy("_id", "_text", "form").agg(F.min("around").alias("around"))
-    forms = once.select("form", "around").distinct().groupBy("form").agg(F.count(F.lit(1)).alias("docs"))
-    forms = forms.withColumn("tokens", F.split("form", " ")).withColumn("leaf", F.concat_ws(" ", F.size("tokens"), F.slice("tokens", 1, depth))).checkpoint()
-    leaders = forms.groupBy("leaf").agg(F.max_by("form", F.struct("docs", "form")).alias("leader"))
-    equal = F.size(F.filter(F.zip_with("tokens", F.split("leader", " "), lambda a, b: a == b), lambda same: same))
-    template = F.when(equal >= alike * F.size("tokens"), F.col("leader")).otherwise(F.col("form"))
-    named = forms.join(leaders, "leaf").select("form", "docs", template.alias("template"))
-    recurring = named.groupBy("template").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs)
-    return named.join(recurring.select("template"), "template", "left_semi").select("form")
+    templates = templates.checkpoint()
+    texts = placed.join(templates, "form").groupBy("template").agg(F.count_distinct("_text").alias("docs"))
+    common = templates.join(texts.where(F.col("docs") >= min_docs), "template", "left_semi").checkpoint()
+    own = F.min(F.when(F.col("template").isNull(), F.col("form")))
+    held = placed.join(common, "form", "left").groupBy("_text").agg(F.coalesce(own, F.min("template")).alias("copy"), F.collect_set("template").alias("held"))
+    docs = held.select("copy", F.explode("held").alias("template")).groupBy("template").agg(F.count_distinct("copy").alias("docs"))
+    return common.join(docs.where(F.col("docs") >= min_docs), "template", "left_semi").select("form")
