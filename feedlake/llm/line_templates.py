@@ -16,21 +16,21 @@ _BETWEEN = "[ \\t\\x0b\\f\\r]+"
 _VARIABLE = "(?<![^ \\n])[^ \\n0-9]*+[0-9][^ \\n]*"  # starts at a token only, so that long tokens are read once
 
 
-def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_docs: int = 20, max_tokens: int = 20, depth: int = 3, alike: float = 0.7) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_docs: int = 20, depth: int = 3, alike: float = 0.7) -> DataFrame:
     """``docs`` with the lines of recurring templates cut from the text, and ``n_lines`` and ``n_dropped``.
 
     A template recurs when its lines stand in ``min_docs`` different documents. Copies of a document count
-    once: documents are told apart by a line of their own, and those that have none by their templates. So
-    a line that recurs only because whole documents were copied stays. ``depth`` leading tokens lead to a
+    once, also with words changed: documents are told apart by a line of their own, which shares no run of
+    words with a common line, and those that have none by their templates. So a line that recurs only
+    because whole documents were copied stays. ``depth`` leading tokens lead to a
     leaf. A line takes the template of the leaf's most frequent line when a share of ``alike`` of their
-    tokens is equal; otherwise it is its own template. Lines of more than ``max_tokens`` tokens are prose
-    and stay, and so do blank lines. A null text stays null with no lines. A text that loses all its lines
-    becomes empty, and its row stays. Rows that repeat an id are handled one by one; columns that are
+    tokens is equal; otherwise it is its own template. Lines of any length count; blank lines stay. A null
+    text stays null with no lines. A text that loses all its lines becomes empty, and its row stays. Rows that repeat an id are handled one by one; columns that are
     already called ``n_lines`` or ``n_dropped`` are replaced.
     """
     key = [F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("_id"), F.xxhash64(text_col).alias("_text")]
-    lines = _lines(docs.where(F.col(text_col).isNotNull()), key, F.col(text_col), depth, max_tokens)
-    placed = lines.drop("tokens").checkpoint()
+    lines = _lines(docs.where(F.col(text_col).isNotNull()), key, F.col(text_col), depth)
+    placed = lines.withColumn("parts", _parts(F.col("tokens"))).drop("tokens").checkpoint()
     cut = placed.join(_recurring(placed, _templates(lines, placed, min_docs, alike), min_docs), "form", "left_semi")
     cut = cut.groupBy("_id", "_text").agg(F.collect_set("at").alias("_cut"))
     marked = docs.withColumns({"_id": key[0], "_text": key[1]}).join(cut, ["_id", "_text"], "left")
@@ -42,13 +42,24 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     return marked.withColumns(counts).withColumn(text_col, text).drop("_id", "_text", "_cut")
 
 
-def _lines(docs: DataFrame, key: list[Column], text: Column, depth: int, max_tokens: int) -> DataFrame:
-    """``(_id, _text, at, tokens, form, leaf)`` of every short line: its tokens with variable fields, their hash
+def _lines(docs: DataFrame, key: list[Column], text: Column, depth: int) -> DataFrame:
+    """``(_id, _text, at, tokens, form, leaf)`` of every line with text: its tokens with variable fields, their hash
     and the hash of their number and the leading ones."""
     forms = F.regexp_replace(F.regexp_replace(text, _BETWEEN, " "), _VARIABLE, "<*>")
     lines = docs.select(*key, F.posexplode(F.split(forms, "\n")).alias("at", "tokens")).withColumn("tokens", F.trim("tokens")).where("tokens != ''")
     gaps = F.length("tokens") - F.length(F.translate("tokens", " ", ""))
-    return lines.where(gaps < max_tokens).withColumns({"form": F.xxhash64("tokens"), "leaf": F.xxhash64(gaps, F.substring_index("tokens", " ", depth))})
+    return lines.withColumns({"form": F.xxhash64("tokens"), "leaf": F.xxhash64(gaps, F.substring_index("tokens", " ", depth))})
+
+
+def _parts(tokens: Column, words: int = 5, most: int = 8) -> Column:
+    """The smallest hashes of a line's runs of ``words`` tokens, most of which outlast a few changed words."""
+
+    def runs(line: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(line) - words, F.lit(0)))
+        return F.transform(starts, lambda i: F.xxhash64(*(F.get(line, i + k) for k in range(words))))
+
+    # Held in an array of one, the split line is made once and not for every run.
+    return F.slice(F.array_sort(F.array_distinct(F.flatten(F.transform(F.array(F.split(tokens, " ")), runs)))), 1, most)
 
 
 def _templates(lines: DataFrame, placed: DataFrame, min_docs: int, alike: float) -> DataFrame:
@@ -69,7 +80,11 @@ def _recurring(placed: DataFrame, templates: DataFrame, min_docs: int) -> DataFr
     templates = templates.checkpoint()
     texts = placed.join(templates, "form").groupBy("template").agg(F.count_distinct("_text").alias("docs"))
     common = templates.join(texts.where(F.col("docs") >= min_docs), "template", "left_semi").checkpoint()
-    own = F.min(F.when(F.col("template").isNull(), F.col("form")))
-    held = placed.join(common, "form", "left").groupBy("_text").agg(F.coalesce(own, F.min("template")).alias("copy"), F.collect_set("template").alias("held"))
+    parts = placed.join(common, "form", "left_semi").select(F.explode("parts").alias("part")).distinct()
+    others = placed.join(common, "form", "left_anti").select("form", F.explode("parts").alias("part"))
+    varied = others.join(parts, "part", "left_semi").select("form", F.lit(None).cast("long").alias("template")).distinct()
+    known = common.unionByName(varied).withColumn("known", F.lit(True))
+    own = F.min(F.when(F.col("known").isNull(), F.col("form")))
+    held = placed.join(known, "form", "left").groupBy("_text").agg(F.coalesce(own, F.min("template")).alias("copy"), F.collect_set("template").alias("held"))
     docs = held.select("copy", F.explode("held").alias("template")).groupBy("template").agg(F.count_distinct("copy").alias("docs"))
     return common.join(docs.where(F.col("docs") >= min_docs), "template", "left_semi").select("form")
