@@ -111,6 +111,12 @@ class ItemIndex:
         if not found.any():
             return
         best: dict[int, tuple[float, int, int]] = {}
+        if weights[found].sum() >= least / 2 * weights.sum():  # items longer than the text are compared with all of it
+            mark = fingerprints(bit_sums(hashes, weights), np.zeros(1, int), len(hashes))
+            for item in (i for size in self.sizes if size > len(hashes) for i in self.near_items(mark, size)[1].tolist()):
+                alike = self.similarity(hashes, item)
+                if alike >= least:
+                    best[item] = alike, 0, len(hashes)
         for begin, end in stretches(found, self.reach):
             part, weight, known = hashes[begin:end], weights[begin:end], found[begin:end]
             held, whole = (np.concatenate([[0.0], np.cumsum(w)]) for w in (weight * known, weight))
@@ -150,7 +156,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     """``(<id_col>, item_id, start_word, n_words, similarity)`` of each benchmark item in each document.
 
     An item is found where a window as long as it has a weighted Jaccard similarity of ``least`` or more
-    over distinct shingles of ``shingle_words`` words (A to Z folded); the best window is given. Items that
+    over distinct shingles of ``shingle_words`` words (A to Z folded); the best window is given. A text that
+    is shorter than an item is one window. Items that
     are null or empty, and documents without text, match nothing. An item shorter than a shingle is found
     in texts that consist of it. Rows that repeat an id are searched one by one.
     """
