@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import partial
 
@@ -21,12 +22,15 @@ from feedlake.llm.words import slices
 
 KINDS = ("email", "ip", "card", "phone")
 LONGEST = 15  # tokens of a span
+WINDOW = 100  # tokens that are divided into spans together
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # Digits are taken whole, so a run is looked at once; a match can't begin inside one that failed.
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _HINT = re.compile(r"[0-9@]")
+_AT = re.compile(r"(?<!\S)at(?!\S)", re.IGNORECASE)
+_SPELLED = re.compile(r"(?<!\S)(at)\s{1,2}[A-Za-z0-9-]++\.[A-Za-z0-9]", re.IGNORECASE)
 _TOKEN = re.compile(r"[^\W\d_]+|[0-9]+|[^\w\s]|_")
 _WORD = re.compile(r"\S+")
 _LOCAL_CHARS = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
@@ -73,7 +77,7 @@ def _features(span: str, before: str, after: str) -> list[int]:
         True, "@" in span, "(" in span, span.startswith("+"), span.count(".") == 3, "." in span, "-" in span, " " in span, letters > 0, letters > 3,
         span.count("(") == span.count(")"), bool(groups) and all(int(g[-9:]) <= 255 for g in groups), len(digits) in (13, 14, 15, 16, 19) and luhn(digits),
         not span[-1].isalnum(), not (span[0].isalnum() or span[0] in "+("), before[-1:].isalnum(), after[:1].isalnum(), before[-1:] in tuple("+@.=\"'-"), after[:1] in tuple("@-\"'"),
-        "at" in span.split(), "=" in span or '"' in span, bool(re.search(r"[0-9][A-Za-z]|[A-Za-z][0-9]", span)),
+        bool(_AT.search(span)), "=" in span or '"' in span, bool(re.search(r"[0-9][A-Za-z]|[A-Za-z][0-9]", span)),
     ]
     return [i for i, holds in enumerate(checks) if holds] + [22 + min(len(digits), 20), 43 + min(len(groups), 7), 51 + min(len(span) // 4, 9)]
 
@@ -90,7 +94,7 @@ def _candidates(text: str) -> tuple[int, list[tuple[int, int]], np.ndarray, list
             continue
         for j in range(i, min(i + LONGEST, len(tokens))):
             a, b = tokens[i][0], tokens[j][1]
-            if text[b - 1].isalnum() and _HINT.search(text, a, b) and b - a >= 7:
+            if text[b - 1].isalnum() and b - a >= 7 and (_HINT.search(text, a, b) or _AT.search(text, a, b)):
                 row = np.zeros(N_FEATURES)
                 row[_features(text[a:b], text[:a], text[b:])] = 1
                 ranges.append((i, j + 1))
@@ -167,22 +171,38 @@ def best_spans(text: str, weights: np.ndarray) -> list[tuple[str, int, int]]:
 
 
 def _areas(text: str) -> Iterator[tuple[int, int]]:
-    """Stretches of words with digits or @, which alone can hold a span; cut where one grows past 400 characters."""
+    """Stretches of words with digits or @, or around an "at" before a dotted name, which alone can hold a span."""
     found: list[list[int]] = []
+    before, spelled = 0, {m.start(1): m.end() for m in _SPELLED.finditer(text)}
+    reach = 0
     for m in _WORD.finditer(text):
         a, b = m.span()
-        if _HINT.search(text, a, b):
+        if a in spelled:
+            a, reach = before, spelled[a]
+        before = m.start()
+        if a < reach or _HINT.search(text, a, b):
             if found and a - found[-1][1] <= 2:
                 found[-1][1] = b
             else:
                 found.append([a, b])
-    for at, end in found:
-        while end - at > 400:
-            cut = text.rfind(" ", at, at + 400)
-            cut = at + 400 if cut <= at else cut
-            yield at, cut
-            at = cut
-        yield at, end
+    yield from map(tuple, found)
+
+
+def field_spans(area: str, weights: np.ndarray) -> Iterator[tuple[str, int, int]]:
+    """The most likely spans of an area of any length, in windows that overlap by the longest span."""
+    tokens = [m.start() for m in _TOKEN.finditer(area)]
+    at = first = 0
+    while first + WINDOW < len(tokens):
+        # A span that starts before the limit ends within the window.
+        limit = tokens[first + WINDOW - LONGEST]
+        word = max(area.rfind(blank, at, limit) for blank in " \n\t") + 1
+        after = limit = word if word > tokens[first] else limit
+        for kind, a, b in best_spans(area[at : tokens[first + WINDOW]], weights):
+            if at + a < limit:
+                yield kind, at + a, at + b
+                after = max(after, at + b)
+        at, first = after, bisect_left(tokens, after)
+    yield from ((kind, at + a, at + b) for kind, a, b in best_spans(area[at:], weights))
 
 
 def disguised(text: str, spans: list[tuple[str, int, int]], turn: int) -> tuple[str, list[tuple[str, int, int]]]:
@@ -202,7 +222,7 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in rows.column(0).to_pylist():
             if text and _HINT.search(text):
                 spans = base_spans(text)
-                found += [text[a:b] for a, b in _areas(text)][:20] if spans else []
+                found += [text[a : min(b, a + 400)] for a, b in _areas(text)][:20] if spans else []
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(found)], ["area"])
 
@@ -214,10 +234,10 @@ def _find(batches: Iterator[pa.RecordBatch], weights) -> Iterator[pa.RecordBatch
         for text in rows.column(1).to_pylist():
             base = base_spans(text) if text and _HINT.search(text) else []
             spans = list(base)
-            if text and _HINT.search(text):
+            if text and (_HINT.search(text) or _SPELLED.search(text)):
                 taken = sorted((a, b) for _, a, b in base)
                 for start, end in _areas(text):
-                    for kind, a, b in best_spans(text[start:end], weights):
+                    for kind, a, b in field_spans(text[start:end], weights):
                         if not any(x < start + b and start + a < y for x, y in taken):
                             spans.append((kind, start + a, start + b))
                 spans.sort(key=lambda s: (order[s[0]], *s[1:]))
