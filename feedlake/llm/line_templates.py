@@ -49,7 +49,7 @@ def _lines(docs: DataFrame, key: list[Column], text: Column, depth: int) -> Data
     lines = docs.select(*key, F.posexplode(F.split(F.regexp_replace(text, _BETWEEN, " "), "\n")).alias("at", "tokens"))
     lines = lines.withColumn("tokens", F.trim("tokens")).where("tokens != ''")
     lines = lines.withColumn("tokens", F.when(F.col("tokens").rlike("[0-9]"), F.regexp_replace("tokens", _VARIABLE, "<*>")).otherwise(F.col("tokens")))
-    gaps = F.length("tokens") - F.length(F.translate("tokens", " ", ""))
+    gaps = F.length("tokens") - F.length(F.replace(F.col("tokens"), F.lit(" "), F.lit("")))
     return lines.withColumns({"form": F.xxhash64("tokens"), "leaf": F.xxhash64(gaps, F.substring_index("tokens", " ", depth))})
 
 
