@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.jobs import read_table
+from feedlake.llm.collocations import collocations
 from feedlake.llm.decontamination import benchmark_passages
 from feedlake.llm.jaccard_join import similar_groups
 from feedlake.llm.language_id import identify_languages
@@ -21,6 +22,7 @@ from feedlake.llm.personal_data import find_personal_data
 from feedlake.llm.piece_coding import encode_pieces
 from feedlake.llm.quality_rules import judge_quality
 from feedlake.llm.repeated_passages import remove_repeated_passages
+from feedlake.llm.secret_ledger import scan_secrets
 from feedlake.llm.token_files import read_token_files, token_digests, write_token_files
 from feedlake.llm.toxicity import score_toxicity
 from feedlake.storage import work_dir
@@ -92,3 +94,23 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word statistics, perplexity and verdict of every text."""
     found = judge_quality(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "log_perplexity")
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest collocations over all texts."""
+    return collocations(read_table(spark, tables_dir, "documents"))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials and keys in every text, scanned once per distinct content."""
+    found = scan_secrets(read_table(spark, tables_dir, "documents"), work_dir(spark, "secret-ledger"))
+    kinds = ("assign", "access", "hex")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = listed(F.filter("secrets", lambda s: s["kind"].isin(*kinds)))
+    return found.select("doc_id", *map(number, kinds), F.sha2(base, 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))

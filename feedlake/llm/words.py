@@ -56,9 +56,10 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int =
             at = to
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(starts, ends, per_text)``: each word's byte range, and where each text's words begin."""
-    word = ~_SPACE[data]
+def word_bounds(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(starts, ends, per_text)``: each word's byte range, and where each text's words begin. ``between``
+    marks the bytes that part words."""
+    word = ~between[data]
     edge = np.empty(len(data) + 1, bool)  # a word may begin or end before this byte
     edge[0] = edge[-1] = True
     if len(data):
