@@ -32,3 +32,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = F
             if spark.sparkContext.getCheckpointDir():
                 df = df.checkpoint(eager=True)
     return df
+
+
+def replaced(df: DataFrame, path: str) -> DataFrame:
+    """Writes ``df`` to ``path`` in place of what a previous run left there, and reads it back. A job given no
+    path of its own writes to a new scratch folder on each call."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.jobs import read_table
-from feedlake.operators import coins, payloads
+from feedlake.jobs import read_table, replaced
+from feedlake.operators import coins, market, news, payloads
 from feedlake.sources.specs import load_specs
 from feedlake.storage import work_dir
 
@@ -61,11 +61,9 @@ def _catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coins.coin_catalog_current(raw, specs)
 
 
-def catalog_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current coin catalog, written (replacing the previous one) and read back."""
-    path = work_dir(spark, "coin-catalog")
-    _catalog(spark, tables_dir).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def catalog_table(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """The current coin catalog, written to ``path`` in place of the previous one and read back."""
+    return replaced(_catalog(spark, tables_dir), path or work_dir(spark, "coin-catalog"))
 
 
 def listing_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,3 +98,21 @@ def entity_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All feeds mapped onto one long table of entity observations."""
     raw, specs = _inputs(spark, tables_dir)
     return coins.unify_sources(raw, specs)
+
+
+def venue_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every venue's daily coin ranking, put together from its pages."""
+    raw, specs = _inputs(spark, tables_dir)
+    return market.venue_rankings(read_table(spark, tables_dir, "requests"), raw, specs)
+
+
+def comoving_coins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each coin, the five coins whose daily price changes resemble its own most."""
+    return market.coin_comovement(price_trend(spark, tables_dir))
+
+
+def market_trend(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """The daily coin index beside the news mood, written to ``path`` in place of the previous table."""
+    raw, specs = _inputs(spark, tables_dir)
+    articles = news.articles(raw, specs, ("published", "overall_score"))
+    return replaced(market.market_trend(coins.ranking_day_records(raw, specs), articles), path or work_dir(spark, "market-trend"))

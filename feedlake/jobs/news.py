@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.jobs import read_table
+from feedlake.jobs import read_table, replaced
 from feedlake.operators import graph, model, news, tables
 from feedlake.sources.specs import load_specs
 from feedlake.storage import work_dir
@@ -22,26 +22,19 @@ def _articles(spark: SparkSession, tables_dir: str, fields=news.ARTICLE_FIELDS)
     return news.articles(raw, specs, fields)
 
 
-def article_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The distinct article table, written (replacing the previous one) and read back."""
+def article_table(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """The distinct article table, written to ``path`` in place of the previous one and read back."""
     raw, specs = _inputs(spark, tables_dir)
-    path = work_dir(spark, "articles")
-    news.news_articles(raw, specs).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return replaced(news.news_articles(raw, specs), path or work_dir(spark, "articles"))
 
 
 def news_record_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The inferred schema of news records: one row per leaf with its type and non-null count.
-
-    Records are written once as JSON lines and read back with Spark's JSON inference, which defines
-    the types (integers bigint, fractions double, mixed text string, objects sorted structs); the
-    profile then counts every leaf in one pass. Field names are matched case-sensitively.
-    """
+    """The inferred schema of news records: one row per leaf with its type and non-null count."""
     from feedlake.operators.payloads import ok_records
 
     raw, specs = _inputs(spark, tables_dir)
     recs = ok_records(raw.where(F.col("feed") == F.lit(news.NEWS_FEED)), specs, keep=())
-    return tables.profile_json_records(spark, recs.select("rec"), work_dir(spark, "news-records"))
+    return tables.profile_json_records(recs.select("rec"))
 
 
 def ticker_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,6 +102,11 @@ def new_articles_per_poll(spark: SparkSession, tables_dir: str) -> DataFrame:
     return news.poll_new_articles(raw, specs)
 
 
+def trending_title_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words per day that titles use more than the week before suggests."""
+    return news.trending_terms(_articles(spark, tables_dir, ("published", "title")))
+
+
 def source_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Articles, mean score and bullish share per source and day."""
     return news.news_source_daily(_articles(spark, tables_dir, ("published", "source", "overall_score", "overall_label")))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.jobs import read_table
 from feedlake.operators import payloads, quality, tables
+from feedlake.plans.request_plan import plan_requests, store_plan
 from feedlake.sinks import raw_zone
 from feedlake.sources.specs import load_specs
 from feedlake.storage import work_dir
@@ -83,3 +86,11 @@ LIMIT 20
 LANDED_RESPONSES_SQL = "SELECT feed, request_key, run_date, fetched_at, status, attempts, error, body FROM responses"
 
 DEDUPLICATED_RESPONSES_SQL = "SELECT DISTINCT feed, request_key, run_date, fetched_at, status, attempts, error, body FROM responses"
+
+
+def planned_requests(spark: SparkSession, tables_dir: str, day: dt.date = dt.date(2024, 3, 31), table: str | None = None) -> DataFrame:
+    """The requests due on ``day``, stored in ``table`` in place of an earlier plan for that day."""
+    table = table or work_dir(spark, "request-plan")
+    plan = plan_requests(read_table(spark, tables_dir, "feed_specs"), read_table(spark, tables_dir, "requests"), day)
+    store_plan(plan, table)
+    return spark.read.schema(plan.schema).parquet(table).where(F.col("run_date") == F.lit(day)).select(*plan.columns)

@@ -25,7 +25,7 @@ def normalise_symbol(value: Column) -> Column:
     return F.lower(F.regexp_replace(value, r"^\s+|\s+$", ""))
 
 
-def _coin_records(snapshots: DataFrame, specs: Specs, keep: tuple[str, ...]) -> DataFrame:
+def coin_records(snapshots: DataFrame, specs: Specs, keep: tuple[str, ...]) -> DataFrame:
     recs = snapshot_records(snapshots, specs, keep=keep)
     return recs.withColumn("id", J.text(F.col("rec"), "id")).where(F.col("id").isNotNull())
 
@@ -34,7 +34,7 @@ def ranking_day_records(raw: DataFrame, specs: Specs | DataFrame, feed: str = RA
     """Records of every day snapshot of the ranking feed: request_key, run_date, fetched_at, pos, rec, id."""
     spec_map = as_specs(specs)
     snaps = day_snapshots(raw.where(F.col("feed") == F.lit(feed)), spec_map)
-    return _coin_records(snaps, spec_map, ("request_key", "run_date", "fetched_at"))
+    return coin_records(snaps, spec_map, ("request_key", "run_date", "fetched_at"))
 
 
 def coin_daily_prices(day_records: DataFrame) -> DataFrame:
@@ -89,11 +89,11 @@ def top_coins_daily(day_records: DataFrame, n: int = 10) -> DataFrame:
     return top.select("run_date", "rank", "id", "market_cap")
 
 
-def current_coin_records(raw: DataFrame, specs: Specs | DataFrame, feed: str) -> DataFrame:
+def currentcoin_records(raw: DataFrame, specs: Specs | DataFrame, feed: str) -> DataFrame:
     """Records of each request's current snapshot of ``feed``, with the snapshot's fetch time and body rank."""
     spec_map = as_specs(specs)
     snaps = with_body_rank(latest_snapshot(raw.where(F.col("feed") == F.lit(feed)), spec_map))
-    return _coin_records(snaps, spec_map, ("request_key", "fetched_at", "_tie"))
+    return coin_records(snaps, spec_map, ("request_key", "fetched_at", "_tie"))
 
 
 def _newest_listing(recs: DataFrame, fields: dict[str, Column]) -> Column:
@@ -103,7 +103,7 @@ def _newest_listing(recs: DataFrame, fields: dict[str, Column]) -> Column:
 def coin_catalog_current(raw: DataFrame, specs: Specs | DataFrame, feed: str = CATALOG_FEED) -> DataFrame:
     """One row per catalog coin id: normalised symbol and name from the newest snapshot listing it,
     and the number of catalog requests whose current snapshot lists it."""
-    recs = current_coin_records(raw, specs, feed)
+    recs = currentcoin_records(raw, specs, feed)
     fields = {"symbol": normalise_symbol(J.as_text(F.col("rec"), "symbol")), "name": J.as_text(F.col("rec"), "name")}
     agg = recs.groupBy("id").agg(F.count_distinct("request_key").alias("requests"), _newest_listing(recs, fields).alias("_v"))
     return agg.select("id", F.col("_v.symbol").alias("symbol"), F.col("_v.name").alias("name"), "requests")
@@ -119,7 +119,7 @@ def coin_listing_changes(raw: DataFrame, specs: Specs | DataFrame, feed: str = C
     snaps = day_snapshots(raw.where(F.col("feed") == F.lit(feed)), spec_map)
     w = Window.partitionBy("request_key").orderBy("run_date")
     order = snaps.select("request_key", "run_date", F.lag("run_date").over(w).alias("prev_run_date"))
-    ids = _coin_records(snaps, spec_map, ("request_key", "run_date")).select("request_key", "run_date", "id").distinct()
+    ids = coin_records(snaps, spec_map, ("request_key", "run_date")).select("request_key", "run_date", "id").distinct()
     pairs = order.where(F.col("prev_run_date").isNotNull())
     current = ids.join(pairs, ["request_key", "run_date"])
     earlier = ids.withColumnRenamed("run_date", "prev_run_date").join(pairs, ["request_key", "prev_run_date"])
@@ -139,7 +139,7 @@ def symbol_collisions(catalog: DataFrame) -> DataFrame:
 
 def coin_platform_addresses(raw: DataFrame, specs: Specs | DataFrame, feed: str = CATALOG_FEED) -> DataFrame:
     """Distinct (id, platform, address) of the catalog's current snapshots; addresses as stored."""
-    recs = current_coin_records(raw, specs, feed)
+    recs = currentcoin_records(raw, specs, feed)
     platforms = F.try_variant_get(F.col("rec"), "$.platforms", "map<string,variant>")
     rows = recs.select("id", F.explode(platforms).alias("platform", "_addr"))
     return rows.select("id", "platform", F.try_variant_get(F.col("_addr"), "$", "string").alias("address")).distinct()
@@ -147,7 +147,7 @@ def coin_platform_addresses(raw: DataFrame, specs: Specs | DataFrame, feed: str
 
 def catalog_ranking_coverage(raw: DataFrame, specs: Specs | DataFrame, catalog: DataFrame, feed: str = RANKING_FEED) -> DataFrame:
     """Each ranked coin's normalised symbol and the number of catalog ids sharing it."""
-    recs = current_coin_records(raw, specs, feed)
+    recs = currentcoin_records(raw, specs, feed)
     fields = {"symbol": normalise_symbol(J.as_text(F.col("rec"), "symbol"))}
     ranked = recs.groupBy("id").agg(_newest_listing(recs, fields).alias("_v")).select("id", F.col("_v.symbol").alias("symbol"))
     per_symbol = catalog.where(F.col("symbol").isNotNull()).groupBy("symbol").agg(F.count(F.lit(1)).alias("catalog_ids"))

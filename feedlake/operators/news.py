@@ -291,3 +291,22 @@ def poll_new_articles(responses: DataFrame, specs: Specs | DataFrame, feed: str
     return out.select(
         "request_key", "fetched_at", F.coalesce("articles", F.lit(0)).alias("articles"), F.coalesce("new_articles", F.lit(0)).alias("new_articles")
     )
+
+
+def trending_terms(articles: DataFrame, top: int = 10) -> DataFrame:
+    """The ``top`` words per day that titles use more than the seven days before would lead one to expect.
+
+    With N articles on the day and B in the seven calendar days before it, a word in n and b of them is
+    expected N * b / B times, and its surge is n less that. Ranks compare n * B - N * b, which is exact and
+    orders a day's words alike. Days without articles in the week before have no rows.
+    """
+    dated = articles.where("published is not null").select("id", F.unix_date(F.to_date("published")).alias("d"), F.array_distinct(F.regexp_extract_all(F.lower("title"), F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0))).alias("terms"))
+    days = dated.groupBy("d").agg(F.count("*").alias("articles"))
+    days = days.withColumn("before", F.sum("articles").over(Window.orderBy("d").rangeBetween(-7, -1))).where("before > 0")
+    uses = dated.select("d", F.explode("terms").alias("term")).groupBy("d", "term").agg(F.count("*").alias("n"))
+    uses = uses.withColumn("b", F.coalesce(F.sum("n").over(Window.partitionBy("term").orderBy("d").rangeBetween(-7, -1)), F.lit(0)))
+    gain = F.col("n").cast("decimal(18,0)") * F.col("before").cast("decimal(18,0)") - F.col("articles").cast("decimal(18,0)") * F.col("b").cast("decimal(18,0)")
+    surging = uses.join(days, "d").withColumn("gain", gain).where("gain > 0")
+    ranked = top_per_group(surging, "d", [F.desc("gain"), F.asc("term")], top)
+    expected = F.col("articles") * F.col("b") / F.col("before")
+    return ranked.select(F.date_from_unix_date("d").alias("day"), "rank", "term", F.col("n").alias("articles"), expected.alias("expected"), (F.col("gain").cast("double") / F.col("before")).alias("surge"))

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions import json as J
@@ -154,23 +154,24 @@ TIE_BROADCAST_LIMIT = 1_000_000
 
 
 def with_body_rank(df: DataFrame, name: str = "_tie", time: str = "fetched_at", body: str = "body") -> DataFrame:
-    """Add the body's dense rank among rows sharing the same fetch time (1 for a time held by one row).
+    """Add a number that orders bodies among rows sharing the same fetch time (1 for a time held by one row).
 
     Downstream, "newest, ties to the greatest body" compares ``(fetch time, rank)`` instead of carrying
     whole bodies. Only fetch times are shuffled to find the times held by several rows; those times
     are broadcast back when their count is within ``TIE_BROADCAST_LIMIT`` (a shuffle join otherwise).
-    Ranks are computed over the distinct (time, body) pairs of those rows, so identical copies collapse
-    on the map side before any window, and joined back on the pair (null bodies compare equal).
+    The distinct (time, body) pairs of those rows are sorted over all tasks and numbered in that order, so
+    a run that stamps one time on all its responses doesn't end up in one task; the numbers are joined back
+    on the pair (null bodies compare equal).
     """
     shared = df.groupBy(time).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(time, F.lit(True).alias("_shared"))
     side = F.broadcast(shared) if shared.count() <= TIE_BROADCAST_LIMIT else shared
     marked = df.join(side, time, "left")
     tied = marked.where(F.col("_shared"))
     pairs = tied.select(F.col(time).alias("_t"), F.col(body).alias("_b")).distinct()
-    ranks = pairs.withColumn(name, F.dense_rank().over(Window.partitionBy("_t").orderBy("_b")))
+    ranks = pairs.orderBy("_t", "_b").withColumn(name, F.monotonically_increasing_id())
     on = (F.col(time) == F.col("_t")) & F.col(body).eqNullSafe(F.col("_b"))
     ranked = tied.join(ranks, on, "inner").drop("_t", "_b")
-    alone = marked.where(F.col("_shared").isNull()).withColumn(name, F.lit(1))
+    alone = marked.where(F.col("_shared").isNull()).withColumn(name, F.lit(1).cast("bigint"))
     return ranked.unionByName(alone).drop("_shared").select(*df.columns, name)
 
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedlake.functions.json import get
+
 
 def project(df: DataFrame, *cols: str) -> DataFrame:
     """Keep the named columns and every row; an unknown name fails at analysis, before any row is read."""
@@ -60,24 +63,71 @@ def profile_schema(df: DataFrame) -> DataFrame:
     return agg.select(F.inline(F.array(*rows)))
 
 
-def profile_json_records(spark, records: DataFrame, path: str, record: str = "rec") -> DataFrame:
-    """Profile the schema Spark's JSON inference gives a column of variant records.
-
-    Object records are written once as JSON lines under ``path`` and read back with inference
-    (integers bigint, fractions double, text or mixed values string, objects structs with sorted
-    fields, empty arrays array<string>), with field names matched case-sensitively; then
-    :func:`profile_schema` counts every leaf in one pass. Other records have no fields to profile.
+_OBJECT = re.compile(r"OBJECT<(.*)>", re.DOTALL)
+_ARRAY = re.compile(r"ARRAY<(.*)>", re.DOTALL)
+
+
+def _parts(text: str) -> list[str]:
+    """The fields of a variant schema, split at the commas outside brackets and quoted names."""
+    parts, depth, quoted, start = [], 0, False, 0
+    for i, c in enumerate(text):
+        if c == "`":
+            quoted = not quoted
+        elif not quoted and c in "<(":
+            depth += 1
+        elif not quoted and c in ">)":
+            depth -= 1
+        elif not quoted and not depth and c == ",":
+            parts.append(text[start:i])
+            start = i + 1
+    return [*parts, text[start:]] if text else []
+
+
+def _field_name(field: str) -> tuple[str, str]:
+    """``(name, schema)`` of one field; names that are no plain words stand in backticks."""
+    field = field.strip()
+    if field.startswith("`"):
+        end = field.index("`: ", 1)
+        return field[1:end].replace("``", "`"), field[end + 3 :]
+    name, _, rest = field.partition(": ")
+    return name, rest
+
+
+def json_type(schema: str) -> T.DataType:
+    """The column type of JSON values that share the variant ``schema``: whole numbers are bigint (a wide
+    decimal beyond its range), fractions double, mixed and always-null values string."""
+    schema = schema.strip()
+    if found := _OBJECT.fullmatch(schema):
+        fields = sorted(map(_field_name, _parts(found[1])))
+        return T.StructType([T.StructField(name, json_type(inner)) for name, inner in fields])
+    if found := _ARRAY.fullmatch(schema):
+        return T.ArrayType(json_type(found[1]))
+    if schema.startswith("DECIMAL"):
+        digits, scale = map(int, schema[8:-1].split(","))
+        # A fraction such as 3.0 also has scale 0, but no more digits than a bigint holds.
+        return T.DecimalType(digits, 0) if scale == 0 and digits > 18 else T.DoubleType()
+    return {"BIGINT": T.LongType(), "DOUBLE": T.DoubleType(), "BOOLEAN": T.BooleanType()}.get(schema, T.StringType())
+
+
+def profile_json_records(records: DataFrame, record: str = "rec") -> DataFrame:
+    """``(path, data_type, non_null)`` per leaf field of a column of variant records.
+
+    One aggregate merges the schemas of all records, a second one counts every leaf; nothing is written out.
+    Field names match case-sensitively and structs sort them. Records that are no objects have no fields.
     """
     objects = records.where(F.schema_of_variant(F.col(record)).startswith("OBJECT"))
-    objects.select(F.to_json(F.col(record)).alias("value")).write.mode("overwrite").text(path)
-    previous = spark.conf.get("spark.sql.caseSensitive")
-    spark.conf.set("spark.sql.caseSensitive", "true")
-    try:
-        schema = spark.read.json(path).schema
-        # One row per leaf: computed now, while field names still match case-sensitively.
-        return profile_schema(spark.read.schema(schema).json(path)).checkpoint(eager=True)
-    finally:
-        spark.conf.set("spark.sql.caseSensitive", previous)
+    schema = json_type(objects.agg(F.schema_of_variant_agg(F.col(record))).first()[0] or "OBJECT<>")
+    leaves = leaf_fields(schema) if isinstance(schema, T.StructType) else []
+    if not leaves:
+        return records.sparkSession.createDataFrame([], "path string, data_type string, non_null bigint")
+
+    def present(path: tuple[str, ...]) -> Column:
+        kind = F.schema_of_variant(get(F.col(record), *path))
+        return F.count(F.when(kind != "VOID", 1))
+
+    counts = objects.agg(*(present(path).alias(f"c{i}") for i, (path, _) in enumerate(leaves)))
+    rows = [F.struct(F.lit(".".join(path)).alias("path"), F.lit(kind.simpleString()).alias("data_type"), F.col(f"c{i}").alias("non_null")) for i, (path, kind) in enumerate(leaves)]
+    return counts.select(F.inline(F.array(*rows)))
 
 
 def preview(df: DataFrame, n: int = 20, order_by: Sequence[str | Column] | None = None) -> DataFrame:

@@ -34,6 +34,21 @@ class FeedSpec:
 
 Specs = Mapping[str, FeedSpec]
 
+# The public market-data endpoints that feeds of these three kinds usually come from: a news feed with
+# sentiment scores, a ranking of coins and a catalog of coins. Pass them to the request plan as they are,
+# or use ``dataclasses.replace`` to point one at another endpoint or credential variable.
+VENDOR_FEEDS: Specs = {
+    "news_sentiment": FeedSpec(
+        "news_sentiment", "$.feed", require_array=True, key_field="overall_sentiment_label", second_field="source",
+        base_url="https://www.alphavantage.co/query?function=NEWS_SENTIMENT", auth_mode="query", auth_name="apikey", secret_env="NEWS_API_KEY",
+    ),
+    "coin_ranking": FeedSpec(
+        "coin_ranking", "$.data.coins", require_array=True, key_field="tier", second_field="symbol",
+        base_url="https://api.coinranking.com/v2/coins", auth_mode="header", auth_name="x-access-token", secret_env="COIN_RANKING_TOKEN",
+    ),
+    "coin_list": FeedSpec("coin_list", "$", require_array=True, key_field="symbol", second_field="id", base_url="https://pro-api.coingecko.com/api/v3/coins/list"),
+}
+
 
 def load_specs(feed_specs: DataFrame) -> dict[str, FeedSpec]:
     """Read a ``feed_specs`` table into ``{feed: FeedSpec}``, refusing more than ``MAX_FEEDS`` rows."""

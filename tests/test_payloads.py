@@ -140,7 +140,7 @@ def test_json_lines_bodies(spark, lines_body, expected):
         assert n == expected[1]
 
 
-def test_profile_json_records(spark, scratch):
+def test_profile_json_records(spark):
     from feedlake.operators.tables import profile_json_records
 
     # Made-up records: integers and fractions mix, text and numbers mix, a case-differing name,
@@ -148,11 +148,11 @@ def test_profile_json_records(spark, scratch):
     texts = [
         '{"id":1,"score":0.5,"tag":"x","Tag":"y","m":{"a":1,"b":null},"tags":[],"n":null,"topics":[{"topic":"t","relevance":"0.5"}]}',
         '{"id":2,"score":1,"tag":3,"m":{"a":2.5},"tags":[],"n":null}',
-        '{"id":3,"m":null}',
+        '{"id":3,"m":null,"whole":3.0,"wide":123456789012345678901234,"a.b, c<d":true}',
         "7",
     ]
     df = spark.createDataFrame([(t,) for t in texts], "body string").select(F.parse_json("body").alias("rec"))
-    got = {r.path: (r.data_type, r.non_null) for r in profile_json_records(spark, df, f"{scratch}/records").collect()}
+    got = {r.path: (r.data_type, r.non_null) for r in profile_json_records(df).collect()}
     assert got == {
         "Tag": ("string", 1),
         "id": ("bigint", 3),
@@ -163,7 +163,11 @@ def test_profile_json_records(spark, scratch):
         "tag": ("string", 2),
         "tags": ("array<string>", 2),
         "topics": ("array<struct<relevance:string,topic:string>>", 1),
+        "whole": ("double", 1),
+        "wide": ("decimal(24,0)", 1),
+        "a.b, c<d": ("boolean", 1),
     }
+    assert profile_json_records(df.limit(0)).collect() == []
 
 
 def test_body_rank_orders_ties_by_body(spark):
@@ -172,7 +176,10 @@ def test_body_rank_orders_ties_by_body(spark):
     t1, t2 = dt.datetime(2024, 1, 1, 1), dt.datetime(2024, 1, 1, 2)
     data = [("news", "a", dt.date(2024, 1, 1), t, 200, 1, None, b) for t, b in [(t1, "b"), (t1, "a"), (t1, "b"), (t1, None), (t2, "z")]]
     out = with_body_rank(spark.createDataFrame(data, SCHEMA)).select("fetched_at", "body", "_tie").collect()
-    assert sorted((r.fetched_at, r.body or "", r._tie) for r in out) == [(t1, "", 1), (t1, "a", 2), (t1, "b", 3), (t1, "b", 3), (t2, "z", 1)]
+    tied = sorted((r._tie, r.body or "") for r in out if r.fetched_at == t1)
+    assert [body for _, body in tied] == ["", "a", "b", "b"]
+    assert len({tie for tie, _ in tied}) == 3 and tied[2][0] == tied[3][0]
+    assert [r._tie for r in out if r.fetched_at == t2] == [1]
 
 
 def test_results_do_not_depend_on_partitioning(spark):
