@@ -1,12 +1,16 @@
 """Keyed upserts into Parquet tables, standing in for MERGE (used by streaming batches and daily runs).
 
-The table is partitioned by a hash bucket of its key. A batch rewrites only the buckets it touches:
-their current rows and the batch's rows are merged by a caller-given rule, checkpointed, and written
-back with dynamic partition overwrite. Replaying a batch gives the same table.
+A table is dealt into hash buckets of its key. A batch merges the buckets it touches, by a caller-given
+rule, into a new folder and then records in the table's log that these buckets now lie there. Readers follow
+the log, so a batch takes effect as a whole when its log entry is written: one that stops before that leaves
+the table as it was, and its repetition finds every earlier row. Replaying a batch gives the same table.
+
+Folders that no longer hold a current bucket are left for the storage's own retention to remove.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -14,15 +18,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
+VERSION = "_version"
+LOG_SCHEMA = f"turn bigint, {BUCKET} int, {VERSION} string"
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame | None:
+def _log(spark: SparkSession, path: str) -> tuple[int, dict[int, str]]:
+    """``(turns so far, each bucket's current version)``; the log has one row per bucket and turn."""
     try:
-        return spark.read.parquet(path)
+        log = spark.read.schema(LOG_SCHEMA).parquet(f"{path}/log")
     except AnalysisException as e:
         if e.getCondition() == "PATH_NOT_FOUND":
-            return None
+            return 0, {}
         raise
+    rows = log.groupBy(BUCKET).agg(F.max(F.struct("turn", VERSION)).alias("last")).collect()
+    return max((r.last.turn for r in rows), default=0), {r[BUCKET]: r.last[VERSION] for r in rows}
+
+
+def read_table(spark: SparkSession, path: str, only: Sequence[int] | None = None) -> DataFrame | None:
+    """The table's current rows with their bucket, of the buckets ``only`` if given; None before the first batch."""
+    current = {b: v for b, v in _log(spark, path)[1].items() if only is None or b in only}
+    if not current:
+        return None
+    rows = spark.read.option("basePath", f"{path}/rows").parquet(*(f"{path}/rows/{VERSION}={v}" for v in sorted(set(current.values()))))
+    live = [f"{v}/{b}" for b, v in current.items()]
+    return rows.where(F.concat_ws("/", VERSION, BUCKET).isin(live)).drop(VERSION)
+
+
+def _record(spark: SparkSession, path: str, turn: int, buckets: Sequence[int], version: str) -> None:
+    spark.createDataFrame([(turn, b, version) for b in buckets], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/log")
 
 
 def upsert(batch: DataFrame, path: str, keys: Sequence[str], merge: Callable[[DataFrame], DataFrame], buckets: int = 64) -> None:
@@ -37,13 +60,11 @@ def upsert(batch: DataFrame, path: str, keys: Sequence[str], merge: Callable[[Da
         touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]
         if not touched:
             return
-        current = read_table(spark, path)
-        combined = staged
-        if current is not None:
-            mine = current.where(F.col(BUCKET).isin(touched)).select(*staged.columns)
-            combined = mine.unionByName(staged)
-        merged = merge(combined).checkpoint(eager=True)
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+        current = read_table(spark, path, touched)
+        combined = staged if current is None else current.select(*staged.columns).unionByName(staged)
+        version = f"v{uuid.uuid4().hex}"
+        merge(combined).write.partitionBy(BUCKET).parquet(f"{path}/rows/{VERSION}={version}")
+        _record(spark, path, _log(spark, path)[0] + 1, touched, version)
     finally:
         staged.unpersist()
 

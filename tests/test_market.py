@@ -68,7 +68,7 @@ def test_venue_rankings_with_missing_and_tied_pages(spark):
 
     # Made-up pages: two of one venue fetched at the same time, one that failed, one nobody asked for.
     pages = [
-        page("p1", '{"id":"x","rank":"4","price":"0.10"},{"id":"x","rank":9},{"id":7}'), page("p2", '{"id":"x","rank":2.5,"price":"b"},{"id":"y"}'),
+        page("p1", '{"id":"x","rank":"4","price":"0.10"},{"id":"x","rank":9},{"id":7}'), page("p2", '{"id":"x","rank":"2.5","price":"b"},{"id":"y"}'),
         page("p3", '{"id":"x","rank":1}'), page("p4", '{"id":"z"}', 503), page("p5", '{"id":"q"}'),
     ]
     requests = spark.createDataFrame(asked, "feed string, request_key string, run_date date, params map<string,string>")
