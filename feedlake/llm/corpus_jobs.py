@@ -80,7 +80,7 @@ def toxic_scores(spark: SparkSession, tables_dir: str, threshold: float = 0.7) -
     """How toxic every text is, learned from the labels of two thirds of the documents."""
     docs = read_table(spark, tables_dir, "documents")
     labels = read_table(spark, tables_dir, "labels").where(~_held_out()).select("doc_id", "toxic")
-    scored = score_toxicity(docs, docs.select("doc_id", "text").join(labels, "doc_id"))
+    scored = score_toxicity(docs, labels)
     return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 

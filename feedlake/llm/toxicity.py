@@ -1,8 +1,9 @@
 """Toxicity scores from averaged subword embeddings under a linear softmax.
 
 A word is the bag of its character n-grams, so a misspelt or inflected word shares most vectors with the
-one that was learned. Embeddings and softmax are trained together. A few words make a long text toxic, so
-windows of words are scored and the highest one gives the text's score.
+one that was learned. Embeddings and softmax are trained together. A few words make a long text toxic, but
+one such word may stand in any text. So texts are cut into short runs of words, and a text's bag holds the n-grams
+of its most toxic runs.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 from feedlake.llm.words import _KEEP, _LOWER, flat, mix, slices, word_bounds
 
 BUCKETS = 1 << 18
-WINDOW = 6  # words
+RUN = 3  # words
+RUNS = 3  # that speak for a text
 _FOLD = _LOWER.copy()
 _FOLD[[c for c in range(128) if not chr(c).isalnum()]] = 32
 
@@ -42,30 +44,39 @@ def subwords(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return np.concatenate(grams).astype(np.int64), np.concatenate(owners), per_text
 
 
-def window_scores(data: np.ndarray, offsets: np.ndarray, worth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``(highest window score, its first word)`` of each text; -inf for a text without words."""
-    grams, owner, bounds = subwords(data, offsets)
-    words = int(bounds[-1])
-    summed = np.concatenate([[0.0], np.cumsum(np.bincount(owner, worth[grams], words))])
-    counted = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=words))])
+def runs_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(n-grams, run of each, bounds)``: runs number through all texts; text i has those from ``bounds[i]`` on."""
+    grams, word, words = subwords(data, offsets)
+    bounds = np.concatenate([[0], np.cumsum(-(-np.diff(words) // RUN))])
+    text = np.repeat(np.arange(len(words) - 1), np.diff(words))
+    run = bounds[:-1][text] + (np.arange(words[-1]) - words[:-1][text]) // RUN
+    return grams, run[word], bounds
+
+
+def top_runs(grams: np.ndarray, run: np.ndarray, bounds: np.ndarray, worth: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``(runs, text of each, their summed worth, their n-grams)`` of each text's ``RUNS`` highest runs."""
+    runs = int(bounds[-1])
+    total, counts = np.bincount(run, worth[grams], runs), np.bincount(run, minlength=runs)
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    start = np.arange(words)
-    end = np.minimum(start + WINDOW, bounds[1:][text])
-    start = np.maximum(bounds[:-1][text], end - WINDOW)
-    scores = (summed[end] - summed[start]) / np.maximum(counted[end] - counted[start], 1)
-    best, where = np.full(len(bounds) - 1, -np.inf), bounds[:-1].copy()
-    np.maximum.at(best, text, scores)
-    top = np.flatnonzero(scores == best[text])[::-1]
-    where[text[top]] = start[top]
-    return best, where
-
-
-def train(texts: list[str], labels: np.ndarray, size: int = 8, rounds: int = 12, rate: float = 0.5) -> tuple[np.ndarray, float]:
+    order = np.lexsort((-total / np.maximum(counts, 1), text))
+    top = order[np.arange(runs) - bounds[:-1][text] < RUNS]
+    return top, text[top], total[top], counts[top]
+
+
+def text_scores(data: np.ndarray, offsets: np.ndarray, worth: np.ndarray) -> np.ndarray:
+    """The average worth of the n-grams in each text's highest runs; -inf for a text without words."""
+    grams, run, bounds = runs_of(data, offsets)
+    _, text, total, counts = top_runs(grams, run, bounds, worth)
+    texts = len(bounds) - 1
+    number = np.bincount(text, counts, texts)
+    return np.where(number > 0, np.bincount(text, total, texts) / np.maximum(number, 1), -np.inf)
+
+
+def train(texts: list[str], labels: np.ndarray, size: int = 8, rounds: int = 20, rate: float = 0.5) -> tuple[np.ndarray, float]:
     """``(worth of each n-gram, bias)``. A softmax over an average of embeddings is itself an average, of
     each n-gram's own share, so embeddings and weights fold into one number an n-gram.
 
-    Every round takes each text's highest window and a random one. A toxic text's highest window is
-    toxic; all windows of other texts are not.
+    Every round takes each text's highest runs, and as many random ones of texts that aren't toxic.
     """
     rng = np.random.default_rng(7)
     embeddings, softmax, bias = rng.normal(0, 0.1, (BUCKETS, size)), rng.normal(0, 0.5, (size, 2)), np.zeros(2)
@@ -73,30 +84,29 @@ def train(texts: list[str], labels: np.ndarray, size: int = 8, rounds: int = 12,
     parts = []
     for at in range(0, len(texts), 250):
         own = offsets[at : at + 251]
-        parts.append((data[own[0] : own[-1]], own - own[0], labels[at : at + 250]))
-    for turn in range(rounds):
-        for data, offsets, truth in parts:
-            grams, owner, bounds = subwords(data, offsets)
-            counts = np.diff(bounds)
-            drawn = bounds[:-1] + (rng.random(len(counts)) * np.maximum(counts - WINDOW + 1, 1)).astype(np.int64)
-            top = window_scores(data, offsets, embeddings @ (softmax[:, 1] - softmax[:, 0]))[1] if turn else drawn
-            for starts, used in ((top, counts > 0), (drawn, (counts > 0) & (truth == 0))):
-                number = np.full(int(bounds[-1]) + WINDOW, -1)
-                chosen = np.flatnonzero(used)
-                for k in range(WINDOW):
-                    inside = chosen[starts[chosen] + k < bounds[1:][chosen]]
-                    number[starts[inside] + k] = inside
-                taken = number[owner] >= 0
-                gram, text = grams[taken], number[owner[taken]]
-                total = np.maximum(np.bincount(text, minlength=len(counts)), 1)
-                mean = np.stack([np.bincount(text, embeddings[gram, k], len(counts)) for k in range(size)], 1) / total[:, None]
+        parts.append((*runs_of(data[own[0] : own[-1]], own - own[0]), labels[at : at + 250]))
+    for _ in range(rounds):
+        for grams, run, bounds, truth in parts:
+            texts_here, runs = len(truth), int(bounds[-1])
+            worth = embeddings @ (softmax[:, 1] - softmax[:, 0])
+            top, text, _, _ = top_runs(grams, run, bounds, worth)
+            clean = np.flatnonzero((truth == 0) & (np.diff(bounds) > 0))
+            drawn = bounds[clean][:, None] + (rng.random((len(clean), RUNS)) * np.diff(bounds)[clean][:, None]).astype(np.int64)
+            for chosen, owner in ((top, text), (drawn.ravel(), np.repeat(clean, RUNS))):
+                text_of = np.full(runs, -1)
+                text_of[chosen] = owner
+                of = text_of[run]
+                gram, of = grams[of >= 0], of[of >= 0]
+                counts = np.bincount(of, minlength=texts_here)
+                total = np.maximum(counts, 1)[:, None]
+                mean = np.stack([np.bincount(of, embeddings[gram, k], texts_here) for k in range(size)], 1) / total
                 logits = mean @ softmax + bias
                 shares = np.exp(logits - logits.max(1, keepdims=True))
-                error = (np.eye(2)[truth] - shares / shares.sum(1, keepdims=True)) * used[:, None]
-                back = (error @ softmax.T)[text]
+                error = (np.eye(2)[truth] - shares / shares.sum(1, keepdims=True)) * (counts > 0)[:, None]
+                back = (error @ softmax.T)[of]
                 for k in range(size):
-                    np.add.at(embeddings[:, k], gram, rate * back[:, k])
-                softmax += rate * mean.T @ error / len(counts)
+                    embeddings[:, k] += rate * np.bincount(gram, back[:, k], BUCKETS)
+                softmax += rate * mean.T @ error / texts_here
                 bias += rate * error.mean(0)
     return (embeddings @ (softmax[:, 1] - softmax[:, 0])).astype(np.float32), float(bias[1] - bias[0])
 
@@ -104,23 +114,26 @@ def train(texts: list[str], labels: np.ndarray, size: int = 8, rounds: int = 12,
 def _score(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
     worth, bias = model.value
     for rows, data, offsets in slices(batches):
-        best = np.maximum(window_scores(data, offsets, worth)[0], -50.0)
+        best = np.maximum(text_scores(data, offsets, worth), -50.0)
         yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(1 / (1 + np.exp(-np.clip(best + bias, -50, 50))))], ["id", "score"])
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", texts_a_label: int = 2000, longest: int = 50_000) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", texts_a_label: int = 2000, longest: int = 50_000) -> DataFrame:
     """``(<id_col>, score)``: from 0 to 1, how likely each row's text is toxic.
 
-    Learns from up to ``texts_a_label`` texts of each label (0 and 1), chosen by a hash of the id, of at
-    most ``longest`` characters; scores whole texts of any length. Null texts and texts without words
-    score near 0; without any label, all do. Rows that repeat an id are scored one by one.
+    ``labels`` (``id_col``, ``label_col``) tells which of ``docs`` are toxic (1) or not (0). Learns from up to
+    ``texts_a_label`` texts of each label, chosen by a hash of the id, of at most ``longest`` characters; only the
+    chosen texts leave their tasks. Scores whole texts of any length. Null texts and texts without words score
+    near 0; without any toxic text to learn from, all do. Rows that repeat an id are scored one by one, and the
+    model learns from one of them.
     """
-    known = labelled.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")).where(F.length("text").between(1, longest))
-    samples = [known.where(F.col("label") == k).orderBy(F.xxhash64("id"), "id", "text").limit(texts_a_label).toArrow() for k in (0, 1)]
-    texts = [t for s in samples for t in s["text"].to_pylist()]
-    labels = np.repeat([0, 1], [s.num_rows for s in samples])
-    order = np.random.default_rng(3).permutation(len(texts))
-    model = train([texts[i] for i in order], labels[order]) if labels.any() else (np.zeros(BUCKETS, np.float32), -50.0)
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    fitting = rows.select("id", F.length("text").between(1, longest).alias("fits")).where("fits").select("id").distinct()
+    known = labels.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("int").alias("label")).distinct().join(fitting, "id")
+    chosen = [known.where(F.col("label") == k).orderBy(F.xxhash64("id"), "id").limit(texts_a_label) for k in (0, 1)]
+    samples = rows.where(F.length("text").between(1, longest)).join(F.broadcast(chosen[0].unionByName(chosen[1])), "id")
+    samples = samples.groupBy("id", "label").agg(F.min("text").alias("text")).orderBy(F.xxhash64("id"), "id", "label").toArrow()
+    labelled = samples["label"].to_numpy().astype(int)
+    model = train(samples["text"].to_pylist(), labelled) if labelled.any() else (np.zeros(BUCKETS, np.float32), -50.0)
     model = docs.sparkSession.sparkContext.broadcast(model)
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(partial(_score, model=model), "id long, score double").withColumnRenamed("id", id_col)
