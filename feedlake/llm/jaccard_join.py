@@ -7,8 +7,8 @@ subset. Only sets that share a signature are compared, on their whole shingle se
 
 Sets that many others resemble would give a quadratic number of pairs. They are compared in two steps:
 first each set with the smallest id among those that share a signature; then, once those links are
-turned into components, sets of different components that share a signature and whose parity sketches
-leave a link possible.
+turned into components, sets of different components that share a signature. Before texts move, parity
+sketches of about one bit an element rule out most pairs that only share a common passage.
 """
 
 from __future__ import annotations
@@ -19,11 +19,12 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.llm.words import mix, shingles, slices, word_hashes
 from feedlake.operators.graph import component_roots
+from feedlake.storage import work_dir
 
 SMALL = 8  # differing elements up to which a group of parts may hold one of them
 SKETCH_WORDS = 8  # 64-bit words of a set's parity sketch
@@ -77,24 +78,54 @@ def set_signatures(elements: np.ndarray, edges: np.ndarray, percent: int) -> np.
     return np.concatenate(out)
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to shared storage and read back: smaller than a checkpoint, and of a size that Spark knows
+    when it chooses how to join it."""
+    path = work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _sets(data: np.ndarray, offsets: np.ndarray, size: int) -> Iterator[np.ndarray]:
     hashes, bounds = shingles(*word_hashes(data, offsets), size)
     for a, b in zip(bounds[:-1], bounds[1:]):
         yield np.unique(hashes[a:b])
 
 
-def parity_sketch(elements: np.ndarray) -> np.ndarray:
+def parity_sketch(elements: np.ndarray, bits: int = 64 * SKETCH_WORDS) -> np.ndarray:
     """Bits that tell, for each class of elements, whether the set has an odd number of them. Every
-    differing bit of two sketches needs a differing element."""
-    odd = np.bincount((elements % np.uint64(64 * SKETCH_WORDS)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+    differing bit of two sketches needs a differing element. ``bits`` is a power of two; one half of a sketch
+    xor the other is the sketch of half the size."""
+    odd = np.bincount((elements & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def _describe(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for rows, data, offsets in slices(batches):
-        found = [(len(s), mix(s).sum(), mix(s ^ np.uint64(1)).sum()) for s in _sets(data, offsets, size)]
+        found, sketches, parities = [], [], []
+        for s in _sets(data, offsets, size):
+            found.append((len(s), mix(s).sum(), mix(s ^ np.uint64(1)).sum()))
+            sketches.append(parity_sketch(s))
+            parities.append(parity_sketch(s, max(64 * SKETCH_WORDS, 1 << len(s).bit_length())).tobytes())
         n, a, b = (np.array(x) for x in zip(*found))
-        yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(n.astype(np.int64)), pa.array(a.astype(np.uint64).view(np.int64)), pa.array(b.astype(np.uint64).view(np.int64))], ["id", "n_shingles", "set_a", "set_b"])
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1, dtype=np.int32) * SKETCH_WORDS), pa.array(np.concatenate(sketches)))
+        columns = [pa.array(n.astype(np.int64)), pa.array(a.astype(np.uint64).view(np.int64)), pa.array(b.astype(np.uint64).view(np.int64)), lists, pa.array(parities, pa.binary())]
+        yield pa.RecordBatch.from_arrays([rows.column(0), *columns], ["id", "n_shingles", "set_a", "set_b", "sketch", "parity"])
+
+
+def _possible(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """The pairs whose sketches leave a link possible."""
+    for batch in batches:
+        kept = []
+        for n, m, a, b in zip(*(batch.column(name).to_pylist() for name in ("n_a", "n_b", "parity_a", "parity_b"))):
+            a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+            while len(a) != len(b):
+                if len(a) > len(b):
+                    a = a[: len(a) // 2] ^ a[len(a) // 2 :]
+                else:
+                    b = b[: len(b) // 2] ^ b[len(b) // 2 :]
+            kept.append(int(np.bitwise_count(a ^ b).sum()) * (100 + percent) <= (n + m) * (100 - percent))
+        yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
 
 def _sign(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -111,14 +142,6 @@ def _sign(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterato
             yield pa.RecordBatch.from_arrays([ids.take(pa.array(np.repeat(np.arange(len(counts)), counts))), pa.array(np.concatenate(signed).view(np.int64))], ["id", "signature"])
 
 
-def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    for rows, data, offsets in slices(batches):
-        sets = list(_sets(data, offsets, size))
-        sketches = np.concatenate([parity_sketch(s) for s in sets])
-        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * SKETCH_WORDS), pa.array(sketches))
-        yield pa.RecordBatch.from_arrays([rows.column(0), pa.array([len(s) for s in sets], pa.int64()), lists], ["id", "n", "sketch"])
-
-
 def _compare(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
     for rows, data, offsets in slices(batches, "text_a"):
         left = _sets(data, offsets, size)
@@ -131,10 +154,21 @@ def _compare(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iter
         yield rows.select(["a", "b"]).filter(pa.array(links))
 
 
-def _linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs whose sets are similar enough."""
-    both = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-    both = both.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+def _near_enough(a: str, b: str, percent: int) -> Column:
+    """Whether two rows' short sketches and sizes leave a link possible."""
+    apart = sum((F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
+    return apart * (100 + percent) <= (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")) * (100 - percent)
+
+
+def _linked(pairs: DataFrame, described: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs whose sets are similar enough. Texts move only for pairs that their sketches leave possible."""
+    x, y = described.select("id", "n_shingles", "sketch", "parity").alias("x"), described.select("id", "n_shingles", "sketch", "parity").alias("y")
+    drawn = pairs.join(x, F.col("a") == F.col("x.id")).join(y, (F.col("b") == F.col("y.id")) & _near_enough("x", "y", percent))
+    drawn = drawn.select("a", "b", F.col("x.n_shingles").alias("n_a"), F.col("y.n_shingles").alias("n_b"), F.col("x.parity").alias("parity_a"), F.col("y.parity").alias("parity_b"))
+    possible = stored(drawn.mapInArrow(partial(_possible, percent=percent), "a long, b long"), "possible-pairs")
+    right = docs.join(possible.select(F.col("b").alias("id")).distinct(), "id", "left_semi")
+    both = docs.select(F.col("id").alias("a"), F.col("text").alias("text_a")).join(possible, "a")
+    both = both.join(right.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
     return both.select("a", "b", "text_a", "text_b").mapInArrow(partial(_compare, size=size, percent=percent), "a long, b long")
 
 
@@ -156,28 +190,23 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     id count as one document when links are followed. Other columns of ``docs`` are ignored.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    described = docs.mapInArrow(partial(_describe, size=shingle_words), "id long, n_shingles long, set_a long, set_b long")
-    described = described.checkpoint()
+    described = docs.mapInArrow(partial(_describe, size=shingle_words), "id long, n_shingles long, set_a long, set_b long, sketch array<long>, parity binary")
+    described = stored(described, "shingle-sets")
     same = described.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(F.min("id").alias("first"))
     copies = described.join(same, ["set_a", "set_b", "n_shingles"]).where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
 
     signed = docs.mapInArrow(partial(_sign, size=shingle_words, percent=percent), "id long, signature long")
     sharing = Window.partitionBy("signature")
     shared = signed.withColumn("pivot", F.min("id").over(sharing)).withColumn("last", F.max("id").over(sharing))
-    shared = shared.where("pivot < last").drop("last").checkpoint()
-    texts = docs.join(shared.select("id").distinct(), "id", "left_semi").checkpoint()
+    shared = stored(shared.where("pivot < last").drop("last"), "shared-signatures")
 
-    nearest = shared.where("id != pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct().checkpoint()
-    links = copies.unionByName(_linked(nearest, texts, shingle_words, percent)).checkpoint()
+    nearest = stored(shared.where("id != pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct(), "nearest-pairs")
+    links = copies.unionByName(_linked(nearest, described, docs, shingle_words, percent)).checkpoint()
     roots = component_roots(links, "a", "b")
-    unsettled = _mixed(shared, roots.withColumnRenamed("node", "id")).checkpoint()
-    sketches = texts.join(unsettled.select("id").distinct(), "id", "left_semi").mapInArrow(partial(_sketch, size=shingle_words), "id long, n long, sketch array<long>")
-    unsettled = unsettled.join(sketches, "id")
-    apart = sum((F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
-    near_enough = apart * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent)
+    unsettled = _mixed(shared, roots.withColumnRenamed("node", "id")).join(described.select("id", "n_shingles", "sketch"), "id")
     same = F.col("x.signature") == F.col("y.signature")
-    rest = unsettled.alias("x").join(unsettled.alias("y"), same & (F.col("x.component") < F.col("y.component")) & near_enough)
+    rest = unsettled.alias("x").join(unsettled.alias("y"), same & (F.col("x.component") < F.col("y.component")) & _near_enough("x", "y", percent))
     rest = rest.select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct().join(nearest, ["a", "b"], "left_anti")
-    links = links.unionByName(_linked(rest, texts, shingle_words, percent)).checkpoint()
+    links = links.unionByName(_linked(rest, described, docs, shingle_words, percent)).checkpoint()
     roots = component_roots(links, "a", "b").withColumnRenamed("node", "id")
     return described.join(roots, "id", "left").select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"))
