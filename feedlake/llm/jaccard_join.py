@@ -202,8 +202,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     nearest = stored(shared.where("id != pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct(), "nearest-pairs")
     links = copies.unionByName(_linked(nearest, described, docs, shingle_words, percent)).checkpoint()
-    roots = component_roots(links, "a", "b")
-    unsettled = _mixed(shared, roots.withColumnRenamed("node", "id")).join(described.select("id", "n_shingles", "sketch"), "id")
+    roots = stored(component_roots(links, "a", "b").withColumnRenamed("node", "id"), "components")
+    unsettled = _mixed(shared, roots).join(described.select("id", "n_shingles", "sketch"), "id")
     same = F.col("x.signature") == F.col("y.signature")
     rest = unsettled.alias("x").join(unsettled.alias("y"), same & (F.col("x.component") < F.col("y.component")) & _near_enough("x", "y", percent))
     rest = rest.select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct().join(nearest, ["a", "b"], "left_anti")
