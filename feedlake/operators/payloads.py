@@ -16,11 +16,14 @@ Bad payloads are kept and marked; no verdict stops a job.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedlake.functions import json as J
+from feedlake.functions.giant_json import cut_bodies
 from feedlake.sources.specs import FeedSpec, Specs, as_specs
 
 VERDICTS = ("transport_error", "http_error", "empty", "malformed", "no_records", "ok")
@@ -89,10 +92,39 @@ def payload_columns(specs: Specs, feed: str = "feed", status: str = "status", bo
     return verdict, records
 
 
+# Bytes of text that a VARIANT holds for certain: it takes up to 128 MiB, and short numbers grow when parsed.
+LARGEST_BODY = 32 << 20
+
+
+def opened(responses: DataFrame, specs: Specs | DataFrame, largest: int = LARGEST_BODY) -> DataFrame:
+    """All response rows with ``_verdict`` and ``_records``, bodies of any size included.
+
+    Bodies of more than ``largest`` bytes are cut into records first, which are then parsed one by one. Such a
+    body without an array at its record path counts as ``no_records``. JSON-lines bodies are parsed by line anyway.
+    """
+    spec_map = as_specs(specs)
+    verdict, records = payload_columns(spec_map)
+    lines = [s.feed for s in spec_map.values() if s.lines]
+    giant = F.coalesce((F.octet_length("body") > largest) & F.col("status").between(200, 299) & ~F.coalesce(F.col("feed").isin(lines), F.lit(False)), F.lit(False))
+    plain = responses.where(~giant).select("*", verdict.alias("_verdict"), records.alias("_records"))
+
+    paths = {s.feed: s.record_path.split(".")[1:] for s in spec_map.values() if not s.lines}
+    schema = T.StructType([*responses.schema.fields, T.StructField("_rest", T.StringType()), T.StructField("_pieces", T.ArrayType(T.StringType()))])
+    cut = responses.where(giant).mapInArrow(partial(cut_bodies, paths=paths), schema)
+
+    def parsed(piece: Column) -> Column:
+        value, well_formed = J.strict_json(piece)
+        return F.when(well_formed, value)
+
+    cut = cut.withColumn("_records", F.transform("_pieces", parsed))
+    sound = J.strict_json(F.col("_rest"))[1] & ~F.exists("_records", F.isnull)
+    large = F.when(J.is_blank(F.col("body")), "empty").when(F.col("_rest").isNull(), "no_records").when(sound, OK).otherwise("malformed")
+    return plain.unionByName(cut.withColumn("_verdict", large).drop("_rest", "_pieces"))
+
+
 def with_verdict(responses: DataFrame, specs: Specs | DataFrame, name: str = "verdict") -> DataFrame:
     """All response rows, each with its verdict."""
-    verdict, _ = payload_columns(as_specs(specs))
-    return responses.withColumn(name, verdict)
+    return opened(responses, specs).drop("_records").withColumnRenamed("_verdict", name)
 
 
 def classify_payloads(responses: DataFrame, specs: Specs | DataFrame) -> DataFrame:
@@ -117,8 +149,7 @@ def ok_records(
 
     The verdict and the records come from one parse in one projection; the explode happens above it.
     """
-    verdict, records = payload_columns(as_specs(specs))
-    staged = responses.select(*keep, F.when(verdict == F.lit(OK), records).alias("_records"))
+    staged = opened(responses, specs).select(*keep, F.when(F.col("_verdict") == OK, F.col("_records")).alias("_records"))
     return explode_records(staged, keep, pos=pos, record=record)
 
 
