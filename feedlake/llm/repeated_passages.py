@@ -51,7 +51,8 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     chosen = (np.minimum(behind[start], ahead[start + width - 1]) & low).astype(np.int64)
     begins = np.flatnonzero(np.concatenate([[True], (chosen[1:] != chosen[:-1]) | (text[1:] != text[:-1])])) if len(text) else np.zeros(0, int)
     ends = np.append(begins[1:], len(text))[: len(begins)] - 1
-    return text[begins], keys[chosen[begins]], start[begins] - offsets[text[begins]], start[ends] - offsets[text[begins]]
+    # 48 bits of a key tell anchors apart well enough to find candidates, and take less room on their way.
+    return text[begins], keys[chosen[begins]] & np.uint64((1 << 48) - 1), start[begins] - offsets[text[begins]], start[ends] - offsets[text[begins]]
 
 
 def _split(group: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
