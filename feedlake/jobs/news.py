@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedlake.jobs import read_table, replaced
 from feedlake.operators import graph, model, news, tables
+from feedlake.operators.stories import story_clusters
 from feedlake.sources.specs import load_specs
 from feedlake.storage import work_dir
 
@@ -137,7 +138,4 @@ def sentiment_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Articles from different sources that report the same story, grouped into clusters."""
-    from feedlake.operators.stories import story_clusters
-
-    arts = _articles(spark, tables_dir, ("title", "summary", "source")).checkpoint(eager=True)
-    return story_clusters(arts)
+    return story_clusters(read_table(spark, tables_dir, "wire_articles"))

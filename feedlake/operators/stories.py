@@ -1,61 +1,49 @@
 """Story clusters: articles from different sources that report the same story.
 
-Two articles tell the same story when the word pairs of their title and summary overlap strongly
-(Jaccard similarity at least ``threshold``). Candidates come from MinHash signatures cut into bands:
-articles sharing a band value are linked to that band's smallest id (a star, never all pairs), each
-link is confirmed by the exact similarity, and linked articles form clusters by connected components.
+Sites reprint a text whole, cut it, change words or retell it, so two reports of a story share many pairs of
+neighbouring words, though often neither text resembles the other as a whole. For each word pair, the articles
+of some days that hold it stand in one line, and neighbours in a line are counted as sharing it. Articles that are
+neighbours for enough of their word pairs are linked, and links join into clusters. A line of any length
+gives one count per article, never all pairs of its articles.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlake.operators.graph import connected_components
+from feedlake.operators.graph import component_roots
 
 
-def words_of(text: F.Column) -> F.Column:
-    """Lower-cased words, split on anything but letters and digits."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+def word_pairs(text: Column) -> Column:
+    """Distinct pairs of neighbouring words, letters and digits only, in lower case; a single word stands alone."""
+    words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
+    following = F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(1)))
+    pairs = F.transform(F.arrays_zip(words.alias("a"), following.alias("b")), lambda z: F.concat_ws(" ", z["a"], z["b"]))
+    return F.array_distinct(F.slice(pairs, 1, F.greatest(F.size(words) - 1, F.least(F.size(words), F.lit(1)))))
 
 
-def word_pairs(words: F.Column) -> F.Column:
-    """Distinct adjacent word pairs: the word array zipped with itself shifted by one (linear in length)."""
-    shifted = F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(1)))
-    zipped = F.arrays_zip(words.alias("a"), shifted.alias("b"))
-    pairs = F.transform(F.filter(zipped, lambda z: z["b"].isNotNull()), lambda z: F.concat_ws(" ", z["a"], z["b"]))
-    return F.array_distinct(pairs)
+def story_clusters(articles: DataFrame, share: float = 0.15, least: int = 3, days: int = 7) -> DataFrame:
+    """``(article_id, story_id, articles, sources)`` for every article of a story that two or more sources report.
 
-
-def _seeded_hash(seed: int):
-    def hash_pair(pair: F.Column) -> F.Column:
-        return F.xxhash64(F.lit(seed), pair)
-
-    return hash_pair
-
-
-def story_clusters(articles: DataFrame, threshold: float = 0.5, bands: int = 16, rows_per_band: int = 2, min_pairs: int = 5) -> DataFrame:
-    """``(id, story_id, articles, sources)`` for every article in a cluster spanning two or more sources.
-
-    ``story_id`` is the cluster's smallest id. Articles with fewer than ``min_pairs`` word pairs are left
-    out, since short texts look alike whatever they report.
+    Two articles published within ``days`` days are linked when they are neighbours for ``share`` of the shorter
+    one's word pairs, and for ``least`` of them or all it has. ``story_id`` is the story's smallest article id.
+    Summaries are compared, or titles where there is no summary; articles without words belong to no story.
+    Sources compare without case and surrounding space; an article without a source counts for none.
     """
-    text = F.concat_ws(" ", F.coalesce("title", F.lit("")), F.coalesce("summary", F.lit("")))
-    worded = articles.select("id", "source", words_of(text).alias("_words"))
-    docs = worded.select("id", "source", word_pairs(F.col("_words")).alias("pairs")).where(F.size("pairs") >= min_pairs)
-    hashes = [F.array_min(F.transform("pairs", _seeded_hash(seed))) for seed in range(bands * rows_per_band)]
-    band_keys = [F.struct(F.lit(b).alias("band"), F.xxhash64(*hashes[b * rows_per_band : (b + 1) * rows_per_band]).alias("key")) for b in range(bands)]
-    banded = docs.select("id", F.explode(F.array(*band_keys)).alias("b")).select("id", "b.band", "b.key")
-    hubs = banded.groupBy("band", "key").agg(F.min("id").alias("hub"), F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    links = banded.join(hubs, ["band", "key"]).where(F.col("id") != F.col("hub")).select("id", "hub").distinct()
-    member = docs.select(F.col("id").alias("src"), F.col("pairs").alias("_p"))
-    hub = docs.select(F.col("id").alias("dst"), F.col("pairs").alias("_q"))
-    checked = links.withColumnRenamed("id", "src").withColumnRenamed("hub", "dst").join(member, "src").join(hub, "dst").select(
-        "src", "dst", (F.size(F.array_intersect("_p", "_q")) / F.size(F.array_union("_p", "_q"))).alias("sim")
-    )
-    edges = checked.where(F.col("sim") >= threshold).select("src", "dst")
-    comps = connected_components(docs.select(F.col("id").alias("node")), edges)
-    grouped = comps.where(F.col("size") > 1).join(docs.select(F.col("id").alias("node"), "source"), "node")
-    stats = grouped.groupBy("component").agg(F.count(F.lit(1)).alias("articles"), F.count_distinct("source").alias("sources"))
-    out = grouped.join(stats.where(F.col("sources") >= 2), "component")
-    return out.select(F.col("node").alias("id"), F.col("component").alias("story_id"), "articles", "sources")
+    text = F.when(F.trim("summary") != "", F.col("summary")).otherwise(F.col("title"))
+    week = F.floor(F.unix_date(F.to_date("published")) / days)
+    worded = articles.select(F.col("article_id").alias("id"), week.alias("week"), word_pairs(text).alias("pairs")).where(F.size("pairs") > 0)
+    # In its own span of days and the next, so that any two articles close enough in time meet.
+    held = worded.select("id", F.size("pairs").alias("n"), F.explode(F.array("week", F.col("week") + 1)).alias("week"), F.transform("pairs", lambda p: F.xxhash64(p)).alias("pairs"))
+    held = held.select("id", "n", "week", F.explode("pairs").alias("pair"))
+    line = Window.partitionBy("pair", "week").orderBy("id")
+    meeting = held.select("pair", "id", "n", F.lead(F.struct("id", "n")).over(line).alias("next")).where("next is not null")
+    shorter = F.least("n", "next.n")
+    shared = meeting.groupBy("id", F.col("next.id").alias("other"), shorter.alias("n")).agg(F.count_distinct("pair").alias("shared"))
+    links = shared.where((F.col("shared") >= share * F.col("n")) & (F.col("shared") >= F.least("n", F.lit(least)))).select("id", "other").checkpoint()
+    stories = component_roots(links, "id", "other").select(F.col("node").alias("article_id"), F.col("component").alias("story_id"))
+    source = F.lower(F.trim("source"))
+    told = stories.join(articles.select("article_id", source.alias("source")), "article_id")
+    size = told.groupBy("story_id").agg(F.count_distinct("article_id").alias("articles"), F.count_distinct("source").alias("sources")).where("sources > 1")
+    return stories.join(size, "story_id").select("article_id", "story_id", "articles", "sources")
