@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from feedlake.llm.words import _LOWER, mix, range_hashes, slices, word_bounds
 
 LONGEST = 4  # words
-SLICE = 8 << 20  # bytes of text whose counts are added up before they leave a task
+SLICE = 2 << 20  # bytes of text whose counts are added up before they leave a task
 MARKS = 1 << 27  # bits of the bitmap
 SHARDS = 8  # parts into which phrases with the same first word are dealt
 
