@@ -1,19 +1,18 @@
-"""SentencePiece encoding and decoding: the best segmentation of whole texts into vocabulary pieces.
-
-The best segmentation maximises the sum of its pieces' scores. No piece holds a space after another
-character, so text falls into words that are segmented once each and then looked up. Giant documents are
-cut into chunks that tasks share: a chunk gives a max-plus transfer matrix between the positions at which
-a piece may cross its two borders, the matrices are combined in order, and each chunk is then traced back
-on its own from the borders that the best whole segmentation uses.
+"""SentencePiece encoding and decoding of whole texts, with giant documents shared by many tasks.
+
+A merge vocabulary's encoding can be told by its neighbours: a row of pieces is the encoding of its text
+exactly when each two neighbours are the encoding of theirs. So the best segmentation is a max-plus search
+whose state is the last piece, where an allowed neighbour scores 0 and any other minus infinity. Documents
+of ordinary length are encoded whole. Giant ones are cut into chunks: each chunk gives a transfer matrix
+between the pieces that may lie across its two borders, the matrices are combined in order, and each chunk
+is then encoded on its own between the two pieces that the whole segmentation has there.
 """
 
 from __future__ import annotations
 
-import math
-import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,227 +22,107 @@ from pyspark.sql import functions as F
 from feedlake.llm.words import slices
 
 SPACE = "▁"  # stands for a space in pieces
-CACHED_WORDS = 600_000
 CHUNK = 32_768  # characters; longer documents are cut
-_WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 _SWAP = str.maketrans({" ": SPACE, SPACE: " "})
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-
-
-def load_pieces(model_file: str) -> dict:
-    """``{"pieces", "scores", "bytes"}`` of a SentencePiece model with byte fallback.
-
-    A unigram model's scores are used as they are. A merge model only ranks its pieces; a piece's score is
-    then the log-probability that Zipf's law gives its rank.
-    """
-    import sentencepiece
-
-    with open(model_file, "rb") as f:
-        model = sentencepiece.SentencePieceProcessor(model_proto=f.read())
-    ids = range(model.get_piece_size())
-    plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
-    scores = [model.get_score(i) for i in plain]
-    ranked = all(s == int(s) for s in scores)
-    ranks = {i: rank for rank, i in enumerate(sorted(plain), 2)}
-    weight = sum(1 / r for r in ranks.values())
-    return {
-        "pieces": {model.id_to_piece(i): (i, -math.log(ranks[i] * weight) if ranked else s) for i, s in zip(plain, scores)},
-        "bytes": [i for i in ids if model.is_byte(i)],
-    }
+_GUARD = "\n"  # put before a text, it keeps the space that the library adds away from the first piece
+_START = (0, 0)
 
 
 class PieceCoder:
-    """Encodes and decodes with one vocabulary, keeping the words it has segmented."""
+    """Encodes and decodes with one merge vocabulary with byte fallback."""
 
-    def __init__(self, vocabulary: dict) -> None:
-        self.pieces, self.bytes = vocabulary["pieces"], vocabulary["bytes"]
+    def __init__(self, model: bytes) -> None:
+        import sentencepiece
+
+        self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
+        ids = range(self.model.get_piece_size())
+        plain = [i for i in ids if not (self.model.is_byte(i) or self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_unused(i))]
+        self.pieces = {self.model.id_to_piece(i) for i in plain}
         self.reach = max(map(len, self.pieces))
-        self.unknown = min(score for _, score in self.pieces.values()) - 10.0  # a byte costs more than any piece
-        self.names = {i: p.replace(SPACE, " ").encode() for p, (i, _) in self.pieces.items()}
-        self.names.update({i: bytes([b]) for b, i in enumerate(self.bytes)})
-        self.worth = np.full(max(self.names) + 1, self.unknown)
-        for i, score in self.pieces.values():
-            self.worth[i] = score
-        spelt = [self.names.get(i, b"") for i in range(len(self.worth))]
-        self.spelt, self.spelt_at = np.frombuffer(b"".join(spelt), np.uint8), np.concatenate([[0], np.cumsum([len(x) for x in spelt])])
-        self._index()
-        self.forget()
-
-    def forget(self) -> None:
-        self.words: dict[str, int] = {}
-        self.ids, self.bounds = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-
-    def _index(self) -> None:
-        """Hash tables of the pieces and their beginnings; what finds its slot taken goes to the next table."""
-        names = {name[:n]: -1 for name in self.pieces for n in range(1, len(name))}
-        names |= {name: i for name, (i, _) in self.pieces.items()}
-        keys = np.zeros(len(names), np.uint64)
-        for k, name in enumerate(names):
-            key = 0
-            for c in name:
-                key = (key * int(_BASE) + ord(c)) & (2**64 - 1)
-            keys[k] = key
-        ids = np.array(list(names.values()), np.int32)
-        self.tables, left = [], np.arange(len(names))
-        while len(left):
-            turn = np.uint64((2 * len(self.tables) + 1) * int(_BASE) & (2**64 - 1))
-            slots, first = np.unique((keys[left] * turn) >> np.uint64(44), return_index=True)
-            table = np.zeros(1 << 20, np.uint64), np.full(1 << 20, -2, np.int32)
-            table[0][slots], table[1][slots] = keys[left[first]], ids[left[first]]
-            self.tables.append((turn, *table))
-            left = np.delete(left, first)
-        self.single = np.array(sorted(ord(n) for n in self.pieces if len(n) == 1), np.uint32)
-
-    def _find(self, keys: np.ndarray) -> np.ndarray:
-        """The piece of each key; -1 for a mere beginning of one, -2 for none."""
-        found = np.full(len(keys), -2, np.int32)
-        for turn, known, ids in self.tables:
-            slots = (keys * turn) >> np.uint64(44)
-            found = np.where(known[slots] == keys, ids[slots], found)
-        return found
-
-    def steps(self, text: str, at: int) -> list[tuple[int, float, int]]:
-        """``(end, score, id)`` of the pieces that may begin at a position; id -1 stands for the character's bytes."""
-        found = [(at + n, hit[1], hit[0]) for n in range(1, min(self.reach, len(text) - at) + 1) if (hit := self.pieces.get(text[at : at + n]))]
-        if not found or found[0][0] != at + 1:
-            found.append((at + 1, self.unknown * len(_plain(text[at]).encode()), -1))
-        return found
-
-    def segment(self, text: str) -> list[int]:
-        """Ids of the best segmentation; of equal ones, the one whose last pieces begin earliest."""
-        best, back = [0.0] + [-math.inf] * len(text), [(0, 0)] * (len(text) + 1)
-        for at in range(len(text)):
-            here = best[at]
-            for end, score, piece in self.steps(text, at):
-                if here + score > best[end]:
-                    best[end], back[end] = here + score, (at, piece)
-        ids, at = [], len(text)
-        while at:
-            start, piece = back[at]
-            ids += [piece] if piece >= 0 else [self.bytes[b] for b in reversed(_plain(text[start]).encode())]
-            at = start
-        return ids[::-1]
-
-    def segment_all(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """``(ids, lengths)`` of :meth:`segment` for many words at once, all of whose characters are pieces."""
-        sizes = np.fromiter(map(len, words), np.int64, len(words))
-        starts = np.cumsum(sizes) - sizes
-        chars = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.uint64)
-        left = np.repeat(starts + sizes, sizes) - np.arange(len(chars))
-        pieces = np.full((self.reach + 1, len(chars)), -1, np.int32)
-        at, keys = np.arange(len(chars)), np.zeros(len(chars), np.uint64)
-        for n in range(1, self.reach + 1):
-            more = left[at] >= n
-            at, keys = at[more], keys[more]
-            keys = keys * _BASE + chars[at + n - 1]
-            found = self._find(keys)
-            at, keys, found = at[found > -2], keys[found > -2], found[found > -2]
-            pieces[n, at] = found
-        # Position p of word w is node starts[w] + w + p: a word has one node more than characters.
-        first = starts + np.arange(len(words))
-        best, taken = np.full(len(chars) + len(words), -np.inf), np.zeros(len(chars) + len(words), np.int64)
-        best[first] = 0.0
-        order = np.argsort(-sizes, kind="stable")
-        longest = -sizes[order]
-        for t in range(int(sizes.max(initial=0))):
-            running = order[: np.searchsorted(longest, -t)]  # words longer than t
-            node, char = first[running] + t, starts[running] + t
-            here = best[node]
-            for n in range(1, self.reach + 1):
-                piece = pieces[n, char]
-                hit = np.flatnonzero(piece >= 0)
-                if len(hit):
-                    score, end = here[hit] + self.worth[piece[hit]], node[hit] + n
-                    better = score > best[end]
-                    best[end[better]], taken[end[better]] = score[better], n
-        found, place, word = [], sizes.copy(), np.arange(len(words))
-        while len(word := word[place[word] > 0]):
-            n = taken[first[word] + place[word]]
-            place[word] -= n
-            found.append((word, pieces[n, starts[word] + place[word]]))
-        if not found:
-            return np.zeros(0, np.int32), np.zeros(len(words), np.int64)
-        owner, ids = (np.concatenate(x[::-1]) for x in zip(*found))
-        return ids[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(words))
-
-    def _learn(self, words: list[str]) -> None:
-        chars = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
-        sizes = np.fromiter(map(len, words), np.int64, len(words))
-        bounds = np.concatenate([[0], np.cumsum(sizes)])
-        odd = np.concatenate([[0], np.cumsum(~np.isin(chars, self.single))])[bounds]
-        plain = (np.diff(odd) == 0) & (sizes < 64)
-        words = [w for w, p in zip(words, plain) if p] + [w for w, p in zip(words, plain) if not p]
-        for at in range(0, len(words), 20_000):
-            group = words[at : at + 20_000]
-            easy = group[: max(0, min(len(group), int(plain.sum()) - at))]
-            ids, lengths = self.segment_all(easy)
-            rest = [self.segment(w) for w in group[len(easy) :]]
-            ids = np.concatenate([ids, np.array([i for r in rest for i in r], np.int32)])
-            lengths = np.concatenate([lengths, np.array([len(r) for r in rest], np.int64)])
-            self.words.update(zip(group, range(len(self.words), len(self.words) + len(group))))
-            self.bounds.append(self.bounds[-1][-1] + np.cumsum(lengths))
-            self.ids.append(ids)
-        self.ids, self.bounds = [np.concatenate(self.ids)], [np.concatenate(self.bounds)]
-
-    def encode(self, marked: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """``(ids, lengths)`` of texts whose spaces are marked: all ids in a row, and how many each text has."""
-        if len(self.words) > CACHED_WORDS:
-            self.forget()
-        words = [_WORD.findall(text) for text in marked]
-        counts = np.fromiter(map(len, words), np.int64, len(words))
-        words = list(chain.from_iterable(words))
-        places = list(map(self.words.get, words))
-        if None in places:
-            self._learn([w for w in dict.fromkeys(words) if w not in self.words])
-            places = list(map(self.words.get, words))
-        places, bounds = np.array(places, np.int64), self.bounds[0]
-        lengths = bounds[places + 1] - bounds[places]
-        ends = np.cumsum(lengths)
-        ids = self.ids[0][np.arange(ends[-1] if len(ends) else 0) + np.repeat(bounds[places] - ends + lengths, lengths)]
-        return ids, np.diff(np.concatenate([[0], ends])[np.cumsum(counts)], prepend=0)
-
-    def decode(self, ids: list[int]) -> str:
-        """The text of one text's ids."""
-        return b"".join(map(self.names.__getitem__, ids)).decode()[1:]
-
-    def decode_all(self, ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """``(bytes, lengths)`` of many texts, with the space in front of each that encoding adds."""
-        sizes = np.diff(self.spelt_at)[ids]
-        ends = np.cumsum(sizes)
-        data = self.spelt[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.spelt_at[ids] - ends + sizes, sizes)]
-        return data, np.diff(np.concatenate([[0], ends])[np.cumsum(lengths)], prepend=0)
-
-    def _ways(self, text: str, size: int, entries: int) -> np.ndarray:
-        """Best scores from each of the first positions to each position from ``size`` on."""
-        best = np.full((entries, size + self.reach), -np.inf)
-        best[np.arange(entries), np.arange(entries)] = 0.0
-        for at in range(size):
-            for end, score, _ in self.steps(text[: size + self.reach - 1], at):
-                np.maximum(best[:, end], best[:, at] + score, out=best[:, end])
-        return best[:, size:]
-
-    def transfer(self, text: str, size: int) -> np.ndarray:
-        """Best scores from each entry to each exit of a chunk of ``size`` characters; ``text`` goes on after it.
-
-        Entry and exit i mean that the piece across the border ends i characters behind it. No piece
-        crosses the beginning of a word, so whole words inside the chunk add the same score to every way.
+        if any(self.model.get_score(i) % 1 for i in plain) or any(_GUARD in p or SPACE in p.lstrip(SPACE) for p in self.pieces):
+            raise ValueError("the vocabulary must rank merges, and no piece may hold a line break or a space after another character")
+        self.mark_bytes = [self.model.piece_to_id(f"<0x{b:02X}>") for b in SPACE.encode()]
+        self.guard = len(self.model.encode(_GUARD))
+        self.known: dict[tuple[str, str], bool] = {}
+
+    def encode_all(self, texts: list[str]) -> list[list[int]]:
+        """Ids of whole texts. The mark that stands for a space in pieces is encoded as its bytes, so it comes back."""
+        ids = self.model.encode(texts, num_threads=1)
+        for k, text in enumerate(texts):
+            if SPACE in text:
+                ids[k] = self.encode_marked(mark(text))
+        return ids
+
+    def encode_marked(self, text: str) -> list[int]:
+        """Ids of a stretch of marked text, nothing added in front."""
+        ids: list[int] = []
+        for k, part in enumerate(text.split(" ")):
+            ids += (self.mark_bytes if k else []) + self.model.encode(_GUARD + part)[self.guard :]
+        return ids
+
+    def allowed(self, left: str, right: str) -> bool:
+        """Whether two pieces may be neighbours; an empty left one stands for the beginning of a word."""
+        if (left, right) not in self.known:
+            if len(self.known) > 1_000_000:
+                self.known.clear()
+            apart = [i for piece in (left, right) if piece for i in self._alone(piece)]
+            self.known[left, right] = self.encode_marked(left + right) == apart
+        return self.known[left, right]
+
+    def _alone(self, piece: str) -> list[int]:
+        return [self.model.piece_to_id(piece)] if piece in self.pieces else self.encode_marked(piece)
+
+    def across(self, text: str, border: int) -> list[tuple[int, int]]:
+        """``(start, end)`` of each piece that may hold the character before a border."""
+        found = [
+            (start, end)
+            for start in range(max(border - self.reach, 0), border)
+            for end in range(border, min(start + self.reach, len(text)) + 1)
+            if text[start:end] in self.pieces
+        ]
+        return found if (border - 1, border) in found else [*found, (border - 1, border)]  # or its bytes
+
+    def _ways(self, text: str, entries: list[tuple[int, int]], start: int, border: int) -> dict[tuple[int, int], np.ndarray]:
+        """The score of each entry's way to each piece that holds the character before ``border``."""
+        ending: dict[int, dict[int, np.ndarray]] = defaultdict(dict)  # by end, then start of the last piece
+        for k, (a, b) in enumerate(entries):
+            ending[b][a] = np.where(np.arange(len(entries)) == k, 0.0, -np.inf)
+        for at in range(start, border):
+            lasts = ending.pop(at, None)
+            if not lasts:
+                continue
+            ends = [e for e in range(at + 1, min(at + self.reach, len(text)) + 1) if text[at:e] in self.pieces]
+            for end in ends if at + 1 in ends else [at + 1, *ends]:
+                scores = [s for a, s in lasts.items() if self.allowed(text[a:at], text[at:end])]
+                if scores:
+                    ending[end][at] = np.maximum.reduce(scores)
+        return {(a, end): score for end, lasts in ending.items() for a, score in lasts.items()}
+
+    def transfer(self, text: str, start: int, end: int, first: bool) -> np.ndarray:
+        """The matrix of the chunk ``text[start:end]`` from each piece across its beginning to each across its end.
+
+        ``text`` goes on by the longest piece on both sides. No piece lies across the beginning of a word, where each
+        way is open again, so only what precedes the first such place and follows the last one has to be searched.
         """
-        cuts = [m.start() for m in _WORD.finditer(text, 0, size) if m.start() and text[m.start() - 1] != SPACE]
-        if not cuts:
-            return self._ways(text, size, self.reach)
-        head = self._ways(text[: cuts[0]], cuts[0], self.reach)[:, :1]
-        middle = self.worth[self.encode([text[cuts[0] : cuts[-1]]])[0]].sum()
-        return head + middle + self._ways(text[cuts[-1] :], size - cuts[-1], 1)
+        entries, exits = [(start, start)] if first else self.across(text, start), self.across(text, end)
+        begin = next((k for k in range(max(start, 1), end) if _begins(text, k)), None)
+        if begin is None:
+            ways = self._ways(text, entries, start, end)
+            none = np.full(len(entries), -np.inf)
+            return np.stack([ways.get(e, none) for e in exits], 1)
+        last = next(k for k in range(end - 1, -1, -1) if _begins(text, k))
+        head = np.maximum.reduce(list(self._ways(text[:begin], entries, start, begin).values()))
+        tail = self._ways(text, [(last, last)], last, end)
+        return head[:, None] + np.array([tail[e][0] if e in tail else -np.inf for e in exits])
 
 
-def _plain(char: str) -> str:
-    return SPACE if char == " " else char
+def _begins(text: str, at: int) -> bool:
+    return text[at] == SPACE and text[at - 1] != SPACE
 
 
 def mark(text: str) -> str:
-    """Spaces as pieces have them, with one in front. The mark itself changes places with the space: no
-    piece holds a plain space, so it is encoded as its bytes."""
-    return SPACE + (text.translate(_SWAP) if SPACE in text else text.replace(" ", SPACE)) if text else ""
+    """Spaces as pieces have them, with one in front; the mark itself changes places with the space."""
+    return SPACE + text.translate(_SWAP) if text else ""
 
 
 def combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -251,47 +130,44 @@ def combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left[:, :, None] + right[None]).max(1)
 
 
-def _lists(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)), pa.array(ids))
-
-
 @lru_cache(maxsize=1)
-def _coder(vocabulary) -> PieceCoder:
-    """One coder for all tasks of a worker process, with the words it has segmented."""
-    return PieceCoder(vocabulary.value)
+def _coder(model) -> PieceCoder:
+    """One coder for all tasks of a worker process."""
+    return PieceCoder(model.value)
 
 
-def _encode(batches: Iterator[pa.RecordBatch], vocabulary) -> Iterator[pa.RecordBatch]:
-    coder = _coder(vocabulary)
-    for rows, data, offsets in slices(batches):
-        ids, lengths = coder.encode([mark(t or "") for t in rows.column(1).to_pylist()])
-        decoded, sizes = coder.decode_all(ids, lengths)
-        ends, whole, back = np.cumsum(sizes), data.tobytes(), decoded.tobytes()
-        same = [back[e - n + 1 : e] == whole[a:b] for e, n, a, b in zip(ends.tolist(), sizes.tolist(), offsets[:-1].tolist(), offsets[1:].tolist())]
-        yield pa.RecordBatch.from_arrays([rows.column(0), _lists(ids, lengths), pa.array(same)], ["id", "ids", "round_trip"])
+def _encode(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
+    coder = _coder(model)
+    for rows, _, _ in slices(batches):
+        texts = [t or "" for t in rows.column(1).to_pylist()]
+        ids = coder.encode_all(texts)
+        same = [a == b for a, b in zip(coder.model.decode(ids, num_threads=1), texts)]
+        yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(same)], ["id", "ids", "round_trip"])
 
 
-def _cut(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], reach: int, chunk: int) -> Iterator[pa.RecordBatch]:
     for rows, _, _ in slices(batches):
         for key, text in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist()):
             text = mark(text)
-            for k, at in enumerate(range(0, len(text), CHUNK)):
-                size = min(CHUNK, len(text) - at)
-                yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (key, k, size, text[at : at + size + reach])], ["key", "chunk", "size", "text"])
+            for k, at in enumerate(range(0, len(text), chunk)):
+                end, before = min(at + chunk, len(text)), min(at, reach)
+                row = key, k, before, before + end - at, text[at - before : end + reach]
+                yield pa.RecordBatch.from_arrays([pa.array([x]) for x in row], ["key", "chunk", "start", "end", "text"])
 
 
-def _transfers(batches: Iterator[pa.RecordBatch], vocabulary) -> Iterator[pa.RecordBatch]:
-    coder = _coder(vocabulary)
+def _transfers(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
+    coder = _coder(model)
     for rows in batches:
-        scores = [coder.transfer(t, n).ravel() for n, t in zip(rows.column(2).to_pylist(), rows.column(3).to_pylist())]
-        yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), pa.array(scores, pa.list_(pa.float64()))], ["key", "chunk", "scores"])
+        found = [coder.transfer(text, start, end, k == 0) for k, start, end, text in zip(*(rows.column(c).to_pylist() for c in ("chunk", "start", "end", "text")))]
+        scores = pa.array([m.ravel() for m in found], pa.list_(pa.float64()))
+        yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), pa.array([len(m) for m in found]), scores], ["key", "chunk", "entries", "scores"])
 
 
-def _borders(rows, reach: int):
-    """The entry of each chunk on the best way through all chunks of one document."""
+def _borders(rows):
+    """Which of the pieces across its borders the segmentation of a whole document has at each chunk."""
     rows = rows.sort_values("chunk")
-    steps = [np.asarray(x).reshape(reach, reach) for x in rows.scores]
-    after = [np.where(np.arange(reach) == 0, 0.0, -np.inf)[:, None]]  # the last piece ends with the text
+    steps = [np.asarray(s).reshape(n, -1) for n, s in zip(rows.entries, rows.scores)]
+    after = [np.zeros((steps[-1].shape[1], 1))]
     for step in reversed(steps):
         after.append(combine(step, after[-1]))
     entries = [0]
@@ -300,60 +176,70 @@ def _borders(rows, reach: int):
     return rows[["key", "chunk"]].assign(enter=entries[:-1], leave=entries[1:])
 
 
-def _trace(batches: Iterator[pa.RecordBatch], vocabulary) -> Iterator[pa.RecordBatch]:
-    coder = _coder(vocabulary)
+def _trace(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
+    coder = _coder(model)
     for rows in batches:
-        chunks = zip(*(rows.column(c).to_pylist() for c in ("text", "size", "enter", "leave")))
-        ids = _lists(*coder.encode([text[enter : size + leave] for text, size, enter, leave in chunks]))
-        yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), ids], ["key", "chunk", "ids"])
+        ids = []
+        for k, start, end, text, enter, leave in zip(*(rows.column(c).to_pylist() for c in ("chunk", "start", "end", "text", "enter", "leave"))):
+            a, b = coder.across(text, start)[enter] if k else _START
+            found = coder.encode_marked(text[a : coder.across(text, end)[leave][1]])
+            ids.append(found[len(coder._alone(text[a:b])) if k else 0 :])  # the piece across the beginning belongs to the chunk before
+        yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), pa.array(ids, pa.list_(pa.int32()))], ["key", "chunk", "ids"])
 
 
-def _decode(batches: Iterator[pa.RecordBatch], vocabulary) -> Iterator[pa.RecordBatch]:
-    coder = _coder(vocabulary)
+def _decode(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
+    coder = _coder(model)
     for rows in batches:
         for part in (rows.slice(k, 100) for k in range(0, rows.num_rows, 100)):
-            texts = [None if i is None else coder.decode(i) for i in part.column(1).to_pylist()]
+            texts = [None if i is None else coder.model.decode(i) for i in part.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(texts, pa.string())], ["id", "text"])
 
 
-def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text", giant: int = 2 * CHUNK) -> DataFrame:
+def _model(spark, model_file: str):
+    with open(model_file, "rb") as f:
+        return spark.sparkContext.broadcast(f.read())
+
+
+def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text", giant: int = 2 * CHUNK, chunk: int = CHUNK) -> DataFrame:
     """``(<id_col>, ids, round_trip)``: each text's piece ids, and whether they decode to the same text.
 
-    Null and empty texts have no ids. Characters without a piece are encoded as their bytes. Texts of more
-    than ``giant`` characters are encoded in chunks by several tasks, with the same result. Each row is
-    encoded on its own, so repeated ids stay apart; a null id is kept.
+    The ids are those that the SentencePiece library gives, but for the mark ``▁`` in a text: it is encoded as its
+    bytes, as it would come back as a space. Null and empty texts have no ids. Texts of more than ``giant`` characters
+    are encoded in chunks of ``chunk`` characters by several tasks, with the same result. Each row is encoded on its
+    own, so repeated ids stay apart; a null id is kept.
     """
-    vocabulary = load_pieces(model_file)
-    reach = max(map(len, vocabulary["pieces"]))
-    vocabulary = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    model = _model(docs.sparkSession, model_file)
+    reach = PieceCoder(model.value).reach
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     large = F.coalesce(F.length("text"), F.lit(0)) > giant
-    small = texts.where(~large).mapInArrow(partial(_encode, vocabulary=vocabulary), "id long, ids array<int>, round_trip boolean")
+    small = texts.where(~large).mapInArrow(partial(_encode, model=model), "id long, ids array<int>, round_trip boolean")
 
     giants = texts.where(large).withColumn("key", F.struct("id", F.monotonically_increasing_id().alias("row")))
     giants = giants.select(F.to_json("key", {"ignoreNullFields": "false"}).alias("key"), "text")
-    chunks = giants.mapInArrow(partial(_cut, reach=reach), "key string, chunk long, size long, text string").repartition("key", "chunk").checkpoint()
-    borders = chunks.mapInArrow(partial(_transfers, vocabulary=vocabulary), "key string, chunk long, scores array<double>")
-    borders = borders.groupBy("key").applyInPandas(partial(_borders, reach=reach), "key string, chunk long, enter long, leave long")
-    traced = chunks.join(borders, ["key", "chunk"]).mapInArrow(partial(_trace, vocabulary=vocabulary), "key string, chunk long, ids array<int>")
+    chunks = giants.mapInArrow(partial(_cut, reach=reach, chunk=chunk), "key string, chunk long, start long, end long, text string").repartition("key", "chunk").checkpoint()
+    borders = chunks.mapInArrow(partial(_transfers, model=model), "key string, chunk long, entries long, scores array<double>")
+    borders = borders.groupBy("key").applyInPandas(_borders, "key string, chunk long, enter long, leave long")
+    traced = chunks.join(borders, ["key", "chunk"]).select("key", "chunk", "start", "end", "text", "enter", "leave")
+    traced = traced.mapInArrow(partial(_trace, model=model), "key string, chunk long, ids array<int>")
     whole = traced.groupBy("key").agg(F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("chunk", "ids"))), lambda c: c["ids"])).alias("ids"))
-    whole = whole.mapInArrow(partial(_decode_giant, vocabulary=vocabulary), "key string, ids array<int>, digest string")
-    originals = chunks.groupBy("key").agg(F.sha2(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("chunk", F.expr("left(text, size)").alias("text")))), lambda c: c["text"]), ""), 256).alias("original"))
+    whole = whole.mapInArrow(partial(_decode_giant, model=model), "key string, ids array<int>, digest string")
+    parts = F.array_sort(F.collect_list(F.struct("chunk", F.col("text").substr((F.col("start") + 1).cast("int"), (F.col("end") - F.col("start")).cast("int")).alias("text"))))
+    originals = chunks.groupBy("key").agg(F.sha2(F.array_join(F.transform(parts, lambda c: c["text"]), ""), 256).alias("original"))
     whole = whole.join(originals, "key").select(F.get_json_object("key", "$.id").cast("long").alias("id"), "ids", (F.col("digest") == F.col("original")).alias("round_trip"))
     return small.unionByName(whole).withColumnRenamed("id", id_col)
 
 
-def _decode_giant(batches: Iterator[pa.RecordBatch], vocabulary) -> Iterator[pa.RecordBatch]:
+def _decode_giant(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
     import hashlib
 
-    coder = _coder(vocabulary)
+    coder = _coder(model)
     for rows in batches:
-        digests = [hashlib.sha256(mark(coder.decode(i)).encode()).hexdigest() for i in rows.column(1).to_pylist()]
+        digests = [hashlib.sha256(mark(coder.model.decode(i)).encode()).hexdigest() for i in rows.column(1).to_pylist()]
         yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), pa.array(digests)], ["key", "ids", "digest"])
 
 
 def decode_pieces(encoded: DataFrame, model_file: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
     """``(<id_col>, text)``: the texts of piece ids; null ids give a null text, none an empty one."""
-    vocabulary = encoded.sparkSession.sparkContext.broadcast(load_pieces(model_file))
+    model = _model(encoded.sparkSession, model_file)
     rows = encoded.select(F.col(id_col).cast("long").alias("id"), F.col(ids_col).alias("ids"))
-    return rows.mapInArrow(partial(_decode, vocabulary=vocabulary), "id long, text string").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(partial(_decode, model=model), "id long, text string").withColumnRenamed("id", id_col)
