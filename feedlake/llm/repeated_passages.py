@@ -1,8 +1,9 @@
 """Suffix-array dedup: removes every byte that a long string covers which also starts earlier in the corpus.
 
 Each string of ``length`` bytes has an anchor: the run of ``GRAM`` bytes in it with the smallest hash. Equal
-strings have equal anchors, so only strings with the same anchor are compared, and anchors that occur once
-are dropped before any text moves. The strings around an anchor are suffixes of one short block of text.
+strings have equal anchors, so only strings with the same anchor are compared. The strings around an anchor
+are suffixes of one short block of text. Before any text moves, hashes tell which blocks repeat an earlier
+one, and so are removed whole, and which anchors have different blocks: only these blocks are compared.
 They are put in order by deep-shallow sorting: multikey quicksort on the first bytes, then blind tries for
 those that still agree, of which mostly whole repeats are left.
 """
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlake.llm.words import mix, slices
+from feedlake.llm.words import mix, range_hashes, slices
 
 GRAM = 32
 SHALLOW = 24  # bytes that multikey quicksort looks at
@@ -114,12 +115,16 @@ def deep_shallow_sort(data: np.ndarray, starts: np.ndarray, length: int) -> tupl
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for rows, data, offsets in slices(batches):
-        text, keys, first, _ = anchors(data, offsets, length)
-        yield pa.RecordBatch.from_arrays([rows.column(0).take(pa.array(text)), rows.column(1).take(pa.array(text)), pa.array(first.astype(np.int64)), pa.array(keys.view(np.int64))], ["id", "same", "at", "key"])
+        text, keys, first, last = anchors(data, offsets, length)
+        begin = offsets[text] + first
+        hashes = range_hashes(data, begin, begin + last - first + length)
+        spans = first * length + last - first  # one number for both: a block has fewer than ``length`` strings
+        columns = [rows.column(0).take(pa.array(text)), rows.column(1).take(pa.array(text)), *(pa.array(c.view(np.int64)) for c in (spans, keys, hashes))]
+        yield pa.RecordBatch.from_arrays(columns, ["id", "same", "span", "key", "hash"])
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The text around each anchor that occurs more than once."""
+    """The text of the blocks that have to be compared."""
     for rows, data, offsets in slices(batches):
         text, keys, first, last = anchors(data, offsets, length)
         lists = rows.column(3)
@@ -155,25 +160,17 @@ def _covered(blocks: list[tuple], length: int) -> Iterator[tuple]:
 
 
 def _removals(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Rows come by key, block and place, so a repeated block follows its first occurrence at once."""
+    """Compares the different blocks of each key; rows come by key."""
     waiting: list[tuple] = []
     out: list[tuple] = []
 
     def finish(rows: list[tuple]) -> None:
-        counts: dict[int, int] = {}
-        for row in rows:
-            counts[row[3]] = counts.get(row[3], 0) + 1
-        rows = [r for r in rows if counts[r[3]] > 1]  # the strings of a single block differ
         if rows:
             out.extend(_covered(rows, length))
 
     for batch in batches:
         for row in zip(*(batch.column(c).to_pylist() for c in ("id", "same", "at", "key", "block"))):
-            last = waiting[-1] if waiting else None
-            if last and last[3] == row[3] and last[4] == row[4]:
-                out.append((row[0], row[1], row[2], row[2] + len(row[4])))
-                continue
-            if len(waiting) >= BLOCKS_AT_ONCE and last[3] != row[3]:
+            if len(waiting) >= BLOCKS_AT_ONCE and waiting[-1][3] != row[3]:
                 finish(waiting)
                 waiting = []
             waiting.append(row)
@@ -218,12 +215,17 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     tie = F.coalesce(F.pmod(F.xxhash64("text"), F.lit(1 << 40)), F.lit(0))
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63))).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     texts = texts.select("id", tie.alias("same"), "text")
-    found = texts.mapInArrow(partial(_anchor_rows, length=length), "id long, same long, at long, key long")
-    often = found.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("n > 1")
-    places = often.groupBy("id", "same").agg(F.collect_list("at").alias("places"))
+    found = texts.mapInArrow(partial(_anchor_rows, length=length), "id long, same long, span long, key long, hash long").repartition("key")
+    # Both uses of the ranked blocks read every column, so they share one shuffle.
+    ranked = found.withColumn("turn", F.row_number().over(Window.partitionBy("key", "hash").orderBy("id", "same", "span")))
+    start, strings = F.expr(f"span div {length}"), F.col("span") % length
+    copies = ranked.where("turn > 1").select("id", "same", start.alias("from"), (start + strings + length).alias("to"))
+    key = Window.partitionBy("key")
+    differing = ranked.where("turn = 1").withColumn("n", F.count(F.lit(1)).over(key)).where("n > 1")
+    places = differing.groupBy("id", "same").agg(F.collect_list(start).alias("places"))
     blocks = texts.join(places, ["id", "same"], "left").where("places is not null").mapInArrow(partial(_blocks, length=length), "id long, same long, at long, key long, block binary")
-    blocks = blocks.repartition("key").sortWithinPartitions("key", "block", "id", "same", "at")
+    blocks = blocks.repartition("key").sortWithinPartitions("key")
     removed = blocks.mapInArrow(partial(_removals, length=length), "id long, same long, from long, to long")
-    spans = removed.groupBy("id", "same").agg(F.collect_list(F.struct("from", "to")).alias("spans"))
+    spans = removed.unionByName(copies).groupBy("id", "same").agg(F.collect_list(F.struct("from", "to")).alias("spans"))
     cut = texts.join(spans, ["id", "same"], "left").mapInArrow(partial(_cut, keep_text=keep_text), "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string")
     return cut.withColumn("id", F.nullif("id", F.lit(-(2**63)))).withColumnRenamed("id", id_col)
