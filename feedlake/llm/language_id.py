@@ -20,10 +20,14 @@ from feedlake.llm.words import _KEEP, _LOWER, mix, range_hashes, slices, totals,
 
 BUCKETS = 1 << 18
 CHAIN = 48  # words labelled together
-_LETTER = re.compile(r"[^\W\d_]")
+_SIGN = re.compile(r"[^\W\d_]")  # letters, and numerals such as ½ and Ⅷ
 _PLACES = mix(np.arange(1, 9, dtype=np.uint64))
 
 
+def has_letter(text: str | None) -> bool:
+    return any(m.group().isalpha() for m in _SIGN.finditer(text or ""))
+
+
 def word_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``(features, per_text)``: eight hashed features of each word."""
     starts, ends, per_text = word_bounds(data, offsets)
@@ -116,7 +120,7 @@ def _predict(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatc
             shares = np.stack([totals(found[:, k], bounds) for k in range(len(names))], 1) / np.maximum(counts, 1)[:, None]
             texts = rows.column(1).to_pylist()
             for i, best in enumerate(shares.argmax(1).tolist()):
-                if texts[i] and _LETTER.search(texts[i]):
+                if has_letter(texts[i]):
                     labels[i], scores[i] = names[best], min(float(shares[i, best]), 1.0)
         yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(labels), pa.array(scores)], ["id", "lang_pred", "score"])
 
