@@ -76,7 +76,8 @@ def train(texts: list[str], labels: np.ndarray, size: int = 8, rounds: int = 20,
     """``(worth of each n-gram, bias)``. A softmax over an average of embeddings is itself an average, of
     each n-gram's own share, so embeddings and weights fold into one number an n-gram.
 
-    Every round takes each text's highest runs, and as many random ones of texts that aren't toxic.
+    Every round takes each text's highest runs, and as many random ones of texts that aren't toxic. Steps and
+    weights are bounded: an n-gram that fills many texts would otherwise overshoot further each time.
     """
     rng = np.random.default_rng(7)
     embeddings, softmax, bias = rng.normal(0, 0.1, (BUCKETS, size)), rng.normal(0, 0.5, (size, 2)), np.zeros(2)
@@ -105,8 +106,9 @@ def train(texts: list[str], labels: np.ndarray, size: int = 8, rounds: int = 20,
                 error = (np.eye(2)[truth] - shares / shares.sum(1, keepdims=True)) * (counts > 0)[:, None]
                 back = (error @ softmax.T)[of]
                 for k in range(size):
-                    embeddings[:, k] += rate * np.bincount(gram, back[:, k], BUCKETS)
+                    embeddings[:, k] += np.clip(rate * np.bincount(gram, back[:, k], BUCKETS), -1, 1)
                 softmax += rate * mean.T @ error / texts_here
+                softmax /= max(1, np.linalg.norm(softmax) / 3)
                 bias += rate * error.mean(0)
     return (embeddings @ (softmax[:, 1] - softmax[:, 0])).astype(np.float32), float(bias[1] - bias[0])
 

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -22,8 +23,9 @@ from feedlake.llm.piece_coding import decode_pieces, encode_pieces
 from feedlake.llm.quality_rules import judge_quality, kneser_ney, log_probabilities
 from feedlake.llm.repeated_passages import deep_shallow_sort, remove_repeated_passages
 from feedlake.llm.token_files import read_token_files, write_token_files
-from feedlake.llm.toxicity import score_toxicity
+from feedlake.llm.toxicity import score_toxicity, text_scores, train
 from feedlake.llm.language_id import has_letter, identify_languages
+from feedlake.llm.words import flat
 from tests.conftest import data_dir
 
 PROSE = " ".join(f"word{k} and" for k in range(60))
@@ -298,6 +300,15 @@ def test_numerals_are_no_letters():
     assert all(map(has_letter, ("½ a", "é", "漢", "Ⅷ ж")))
 
 
+def test_toxicity_learns_beside_frequent_ngrams():
+    # Made-up texts: one n-gram fills them all, and an insult marks every third one.
+    texts = [f"{'ab' * 2000} plain{k} words{k} here{k} " + ("you total moron" if k % 3 == 0 else "you kind person") for k in range(600)]
+    toxic = np.array([k % 3 == 0 for k in range(600)]).astype(int)
+    worth, bias = train(texts, toxic)
+    scores = text_scores(*flat(pa.array(texts)), worth) + bias
+    assert np.isfinite(scores).all() and scores[toxic == 1].min() > scores[toxic == 0].max()
+
+
 def test_models_hold_out(spark):
     where = data_dir("sf0.1")
     docs, labels = read_table(spark, where, "documents"), read_table(spark, where, "labels")
