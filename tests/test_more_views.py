@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -136,6 +137,12 @@ def test_topics_sources_and_distinct_estimate(t):
         assert abs(est[day][0] - len(names)) <= 0.05 * len(names)
 
 
+def test_ticker_estimate_keeps_one_sketch_a_day(t, capsys):
+    news.approx_distinct_tickers_daily(t["arts"]).explain()
+    keys = re.findall(r"keys=\[([^\]]*)\], functions=\[[^\]]*approx_count_distinct", capsys.readouterr().out)
+    assert keys and all(re.fullmatch(r"day#\d+", k) for k in keys)
+
+
 def test_catalog_groups_and_collisions(t):
     catalog = coins.coin_catalog_current(t["raw"], t["specs"]).cache()
     rows = catalog.collect()
