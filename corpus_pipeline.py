@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedlake.jobs import read_table
 from feedlake.llm.corpus_jobs import tokenizer_file
 from feedlake.llm.decontamination import benchmark_passages
-from feedlake.llm.jaccard_join import similar_groups, stored
+from feedlake.llm.jaccard_join import id_marks, similar_groups, stored, with_marks
 from feedlake.llm.line_templates import drop_repeated_lines
 from feedlake.llm.piece_coding import encode_pieces
 from feedlake.llm.quality_rules import judge_quality
@@ -47,15 +47,17 @@ def line_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps one document of each group of near duplicates, and one of equal rows.
 
-    Null and empty texts resemble nothing, so each document without text stays. Only keys are gathered; texts move
-    when the keys to drop are too many to send to every task.
+    Null and empty texts resemble nothing, so each document without text stays. Texts move only where a key is
+    dropped or repeated.
     """
     docs, key = _keyed(docs)
     groups = similar_groups(docs, id_col=key)
     others = stored(groups.where(F.col(key) != F.col("component_id")).select(key).distinct(), "near-copies")
     repeated = stored(docs.groupBy(key).count().where("count > 1").select(key), "repeated-rows")
-    left = docs.join(others, key, "left_anti")
-    return left.join(repeated, key, "left_anti").unionByName(left.join(repeated, key, "left_semi").dropDuplicates([key])).drop(key)
+    marks = id_marks(others.union(repeated).toDF("id"))
+    left = with_marks(docs, marks, key).join(others, key, "left_anti")
+    single = left.join(repeated, key, "left_anti").unionByName(left.join(repeated, key, "left_semi").dropDuplicates([key]))
+    return with_marks(docs, marks, key, marked=False).unionByName(single).drop(key)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -13,12 +13,14 @@ sketches of about one bit an element rule out most pairs that only share a commo
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ from feedlake.storage import work_dir
 
 SMALL = 8  # differing elements up to which a group of parts may hold one of them
 SKETCH_WORDS = 8  # 64-bit words of a set's parity sketch
+MARKS = 1 << 26  # bits of a bitmap of ids
 
 
 def band_edges(percent: int, top: int = 1 << 40) -> np.ndarray:
@@ -44,6 +47,19 @@ def differing(band: int, edges: np.ndarray, percent: int) -> int:
     return (100 - percent) * (small + small * 100 // percent) // (100 + percent)
 
 
+def spare_groups(k: int, smallest: int) -> int:
+    """Groups of parts beyond those that ``k`` differing elements need: as many as are empty in nearly all sets of
+    ``smallest`` elements or more."""
+    spare = int(k > 0)
+    while k > SMALL:
+        parts = k + 1 + spare
+        empty = parts * math.exp(-smallest / parts)
+        if spare >= empty + 2 * math.sqrt(empty):
+            break
+        spare += 1 + k // 100
+    return spare
+
+
 def set_signatures(elements: np.ndarray, edges: np.ndarray, percent: int) -> np.ndarray:
     """Signatures of one set, given as sorted distinct 64-bit hashes.
 
@@ -51,7 +67,9 @@ def set_signatures(elements: np.ndarray, edges: np.ndarray, percent: int) -> np.
     own band and the one below. With at most k differing elements, k // (b + 1) groups of parts at
     most hold more than b of them. One group more than that suffices, and of its 2 * b + 1 parts b + 1
     agree, so one of the enumerated subsets does. Spare groups make up for subsets that are empty in
-    both sets; a set with more empty groups than spare ones signs the empty ones too.
+    both sets. Two sets that both have more groups with empty subsets than spare ones may agree on nothing
+    else, so they also sign what they then share: the places of two empty parts, or, for small sets, one
+    of the first elements in hash order.
     """
     own = int(np.searchsorted(edges, len(elements), "right")) - 1
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(elements))])
@@ -59,7 +77,7 @@ def set_signatures(elements: np.ndarray, edges: np.ndarray, percent: int) -> np.
     for band in (own, own - 1) if own else (own,):
         k = differing(band, edges, percent)
         bearing = int(0 < k <= SMALL)
-        spare = 1 + k // 100 if k else 0
+        spare = spare_groups(k, int(edges[band]))
         width = 2 * bearing + 1
         parts = (k // (bearing + 1) + 1 + spare) * width
         at = np.searchsorted(elements, (np.arange(parts) * (2.0**64 / parts)).astype(np.uint64))
@@ -74,7 +92,14 @@ def set_signatures(elements: np.ndarray, edges: np.ndarray, percent: int) -> np.
             filled += sizes[:, subsets[:, c]]
         named = mix(named ^ mix(place + (np.arange(len(inner), dtype=np.uint64) << np.uint64(12))[:, None]))
         empty = filled == 0
-        out.append(named.ravel() if empty.any(1).sum() > spare else named[~empty])
+        out.append(named[~empty])
+        if empty.any(1).sum() > spare:
+            if bearing:
+                shared = elements[: len(elements) * (100 - percent) // 100 + 1]
+            else:
+                one, other = np.triu_indices(empty.sum(), 1)
+                shared = named[empty][one] * np.uint64(3) ^ named[empty][other]
+            out.append(mix(mix(shared) ^ np.uint64(band << 8 | 2)))
     return np.concatenate(out)
 
 
@@ -139,7 +164,7 @@ def _sign(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterato
                 signed.append(set_signatures(elements, edges, percent))
                 counts[i] = len(signed[-1])
         if signed:
-            yield pa.RecordBatch.from_arrays([ids.take(pa.array(np.repeat(np.arange(len(counts)), counts))), pa.array(np.concatenate(signed).view(np.int64))], ["id", "signature"])
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(np.repeat(np.arange(len(counts)), counts))), pa.array((np.concatenate(signed) >> np.uint64(16)).view(np.int64))], ["id", "signature"])
 
 
 def _compare(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -160,21 +185,44 @@ def _near_enough(a: str, b: str, percent: int) -> Column:
     return apart * (100 + percent) <= (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")) * (100 - percent)
 
 
+def id_marks(ids: DataFrame) -> Broadcast:
+    """A bitmap of the values of ``ids``' column ``id``. Its size is fixed, so it may hold a few other ids too."""
+    mark = F.col("id").bitwiseAND(F.lit(MARKS - 1)) + 1
+    bitmap = ids.groupBy(F.bitmap_bucket_number(mark).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(mark)).alias("bits")).toArrow()
+    bits = np.zeros((MARKS >> 15, 1 << 12), np.uint8)
+    for bucket, part in zip(bitmap["bucket"].to_pylist(), bitmap["bits"].to_pylist()):
+        bits[bucket - 1] = np.frombuffer(part, np.uint8)
+    return ids.sparkSession.sparkContext.broadcast(bits.ravel())
+
+
+def _filter_marked(batches: Iterator[pa.RecordBatch], marks: Broadcast, column: int, marked: bool) -> Iterator[pa.RecordBatch]:
+    bits = marks.value
+    for batch in batches:
+        at = batch.column(column).fill_null(0).to_numpy(zero_copy_only=False) & (MARKS - 1)
+        yield batch.filter(pa.array((bits[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1) == marked))
+
+
+def with_marks(docs: DataFrame, marks: Broadcast, id_col: str = "id", marked: bool = True) -> DataFrame:
+    """The rows of ``docs`` whose id is marked, or the others. A join on the ids then moves no text without need."""
+    return docs.mapInArrow(partial(_filter_marked, marks=marks, column=docs.columns.index(id_col), marked=marked), docs.schema)
+
+
 def _linked(pairs: DataFrame, described: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose sets are similar enough. Texts move only for pairs that their sketches leave possible."""
     x, y = described.select("id", "n_shingles", "sketch", "parity").alias("x"), described.select("id", "n_shingles", "sketch", "parity").alias("y")
     drawn = pairs.join(x, F.col("a") == F.col("x.id")).join(y, (F.col("b") == F.col("y.id")) & _near_enough("x", "y", percent))
     drawn = drawn.select("a", "b", F.col("x.n_shingles").alias("n_a"), F.col("y.n_shingles").alias("n_b"), F.col("x.parity").alias("parity_a"), F.col("y.parity").alias("parity_b"))
     possible = stored(drawn.mapInArrow(partial(_possible, percent=percent), "a long, b long"), "possible-pairs")
-    right = docs.join(possible.select(F.col("b").alias("id")).distinct(), "id", "left_semi")
-    both = docs.select(F.col("id").alias("a"), F.col("text").alias("text_a")).join(possible, "a")
-    both = both.join(right.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+    texts = with_marks(docs, id_marks(possible.select(F.explode(F.array("a", "b")).alias("id"))))
+    both = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")).join(possible, "a")
+    both = both.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
     return both.select("a", "b", "text_a", "text_b").mapInArrow(partial(_compare, size=size, percent=percent), "a long, b long")
 
 
 def _mixed(shared: DataFrame, roots: DataFrame) -> DataFrame:
-    """``(signature, id, component)`` of the signatures that sets of different components share."""
-    named = shared.join(roots, "id", "left").select("signature", "id", F.coalesce("component", "id").alias("component"))
+    """``(signature, id, component)`` of the signatures that sets of different components share, besides the
+    smallest id, with which all others have been compared."""
+    named = shared.where("id != pivot").join(roots, "id", "left").select("signature", "id", F.coalesce("component", "id").alias("component"))
     sharing = Window.partitionBy("signature")
     named = named.withColumn("low", F.min("component").over(sharing)).withColumn("high", F.max("component").over(sharing))
     return named.where("low < high").select("signature", "id", "component")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from feedlake.jobs import read_table
 from feedlake.llm import corpus_jobs as jobs
 from feedlake.llm.decontamination import benchmark_passages
-from feedlake.llm.jaccard_join import band_edges, set_signatures, similar_groups
+from feedlake.llm.jaccard_join import band_edges, id_marks, set_signatures, similar_groups, with_marks
 from feedlake.llm.line_templates import drop_repeated_lines
 from feedlake.llm.personal_data import KINDS, base_spans, find_personal_data, luhn
 from feedlake.llm.piece_coding import decode_pieces, encode_pieces
@@ -116,6 +116,22 @@ def test_sets_within_the_bound_share_a_signature():
         assert len(np.intersect1d(set_signatures(a, edges, 80), set_signatures(b, edges, 80)))
 
 
+def test_unrelated_sets_rarely_share_a_signature():
+    rng, edges = np.random.default_rng(3), band_edges(80)
+    for size in (60, 500, 2000):
+        signed = [np.unique(set_signatures(np.unique(rng.integers(0, 2**63, size, dtype=np.uint64) * np.uint64(2)), edges, 80)) for _ in range(200)]
+        _, sharing = np.unique(np.concatenate(signed), return_counts=True)
+        assert (sharing * (sharing - 1) // 2).sum() < 100  # of 19,900 pairs
+
+
+def test_marks_split_a_table(spark, odd):
+    marks = id_marks(spark.createDataFrame([(1,), (8,), (-5,)], "id long"))
+    found = with_marks(odd, marks, "doc_id")
+    assert found.columns == odd.columns and sorted(r.doc_id for r in found.collect()) == [1, 1, 8, 8]
+    others = with_marks(odd, marks, "doc_id", marked=False)
+    assert found.count() + others.count() == odd.count() and not others.where("doc_id in (1, 8)").count()
+
+
 def test_pieces_are_those_of_the_library(spark, odd):
     model = sentencepiece.SentencePieceProcessor(model_file=piece_file())
     docs = read_table(spark, data_dir("sf0.01"), "documents").where("text is not null")
