@@ -1,9 +1,9 @@
-"""Quality rules: word statistics, and the perplexity of a modified Kneser-Ney model in language-specific bands.
+"""Quality rules: word statistics, and the perplexity of modified Kneser-Ney models in language-specific bands.
 
-The model predicts each character from the three before it. Characters fold into 32 symbols (letters
-without case, one symbol each for accented letters, digits, punctuation, other signs and the text's
-edge), so at most 32**4 n-grams exist whatever the size of the corpus: they are counted over all texts
-by Spark, and the finished model is small enough to send to every task.
+The main model predicts each word from the one before it (see :mod:`feedlake.llm.word_pairs`). A second one
+watches the spelling, as signs between letters make no unusual words: it predicts each character from the
+three before it. Characters fold into 32 symbols (letters without case, one symbol each for accented letters,
+digits, punctuation, other signs and the text's edge), so its at most 32**4 n-grams go to every task.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlake.llm.word_pairs import discounts, word_surprise
 from feedlake.llm.words import mix, range_hashes, shingles, slices, totals, window_starts, word_bounds
 
 ORDER = 4
@@ -29,7 +30,7 @@ _SYMBOL[0xC0:] = 27
 _SIGNS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 _CONTINUES = (np.arange(256) & 0xC0) == 0x80
 
-SCORES = "id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_perplexity double"
+SCORES = "id long, lang string, row long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, spelling double"
 
 
 def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -60,10 +61,7 @@ def kneser_ney(grams: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray,
     discounted probabilities and sorted contexts with the weight they leave to the order below."""
     levels = []
     for order in range(ORDER, 0, -1):
-        sizes = [max(int((counts == k).sum()), 1) for k in range(1, 5)]
-        y = sizes[0] / (sizes[0] + 2 * sizes[1])
-        discount = np.clip([0.0] + [k - (k + 1) * y * sizes[k] / sizes[k - 1] for k in (1, 2, 3)], [0, 0.05, 0.05, 0.05], [0, 0.95, 1.9, 2.85])
-        off = discount[np.minimum(counts, 3)]
+        off = discounts([(counts == k).sum() for k in range(1, 5)])[np.minimum(counts, 3)]
         contexts, place = np.unique(grams >> 5, return_inverse=True)
         total = np.bincount(place, counts)
         levels.append((grams, (counts - off) / total[place], contexts, np.bincount(place, off) / total))
@@ -106,29 +104,42 @@ def _score(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]
         grams, per_text = _grams(data, offsets)
         surprise = -totals(table[grams], per_text) / np.maximum(np.diff(per_text), 1)
         columns = [np.diff(words), totals(chars, words), totals(_SIGNS[data].astype(np.int8), offsets), np.array(copies), totals(repeated, words), surprise]
-        yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), *(pa.array(c.astype(np.int64 if k < 5 else np.float64)) for k, c in enumerate(columns))], ["id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_perplexity"])
+        yield pa.RecordBatch.from_arrays([*rows.columns[:3], *(pa.array(c.astype(np.int64 if k < 5 else np.float64)) for k, c in enumerate(columns))], ["id", "lang", "row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "spelling"])
 
 
-def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", width: float = 8.0, least_width: float = 0.05) -> DataFrame:
+def _within(scored: DataFrame, column: str, width: float, least: float) -> DataFrame:
+    """``(band, <column>_middle, <column>_reach)``: the median of texts that pass the base rules, and ``width``
+    times the median distance from it (``least`` at least)."""
+    middle, passed = f"{column}_middle", scored.where(~F.col("base_failed"))
+    middles = passed.groupBy("band").agg(F.percentile_approx(column, 0.5, 10000).alias(middle))
+    spread = F.percentile_approx(F.abs(F.col(column) - F.col(middle)), 0.5, 10000)
+    return passed.join(F.broadcast(middles), "band").groupBy("band", middle).agg(F.greatest(spread * width, F.lit(least)).alias(f"{column}_reach"))
+
+
+def judge_quality(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", width: float = 8.0, least_width: float = 0.05, word_width: float = 5.0, least_word_width: float = 1.0
+) -> DataFrame:
     """``(<id_col>, lang, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, log_perplexity,
     base_failed, kept)`` for each row.
 
     A text fails the base rules with fewer than 50 words, or when over half of its words lie in
     three-word runs that it holds more than once. Among the others, one is rejected when its
-    log-perplexity a character lies outside its language's band: the median, plus and minus ``width``
-    times the median distance from it (``least_width`` at least). Null and empty texts have no words
-    and fail. Rows without a language share a band. Rows that repeat an id are judged one by one.
+    log-perplexity a word lies above its language's band: the median plus ``word_width`` times the median
+    distance from it (``least_word_width`` at least). Copies are predictable, so low values reject nothing.
+    One is also rejected when the log-perplexity of its spelling lies ``width`` such distances (``least_width``
+    at least) to either side. Null and empty texts have no words and fail. Rows without a language share a
+    band. Rows that repeat an id are judged one by one.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(lang_col).cast("string").alias("lang"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("row"), F.col(text_col).alias("text"))
     counts = texts.select("text").mapInArrow(_count, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     counted = counts.toArrow().sort_by("gram")
     model = docs.sparkSession.sparkContext.broadcast(kneser_ney(counted["gram"].to_numpy().astype(np.int64), counted["n"].to_numpy()))
-    scored = texts.mapInArrow(partial(_score, model=model), SCORES)
+    words = word_surprise(texts, "row").toDF("row", "log_perplexity")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    scored = texts.mapInArrow(partial(_score, model=model), SCORES).join(words, "row", "left")
     scored = scored.withColumn("base_failed", failed).withColumn("band", F.coalesce("lang", F.lit(""))).checkpoint()
-    passed = scored.where(~F.col("base_failed"))
-    middle = passed.groupBy("band").agg(F.percentile_approx("log_perplexity", 0.5, 10000).alias("middle"))
-    spread = passed.join(middle, "band").groupBy("band", "middle").agg(F.percentile_approx(F.abs(F.col("log_perplexity") - F.col("middle")), 0.5, 10000).alias("spread"))
-    inside = F.abs(F.col("log_perplexity") - F.col("middle")) <= F.greatest(F.col("spread") * width, F.lit(least_width))
-    judged = scored.join(spread, "band", "left").withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(True)))
+    bands = _within(scored, "log_perplexity", word_width, least_word_width).join(_within(scored, "spelling", width, least_width), "band")
+    usual = F.col("log_perplexity") <= F.col("log_perplexity_middle") + F.col("log_perplexity_reach")
+    spelt = F.abs(F.col("spelling") - F.col("spelling_middle")) <= F.col("spelling_reach")
+    judged = scored.join(F.broadcast(bands), "band", "left").withColumn("kept", ~F.col("base_failed") & F.coalesce(usual & spelt, F.lit(True)))
     return judged.select(F.col("id").alias(id_col), "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_perplexity", "base_failed", "kept")
