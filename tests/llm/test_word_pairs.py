@@ -9,6 +9,7 @@ from collections import Counter
 
 import pytest
 
+from corpus_pipeline import quality_rules
 from feedlake.llm.quality_rules import judge_quality
 from feedlake.llm.word_pairs import discounts, word_surprise
 
@@ -67,3 +68,12 @@ def test_shuffled_words_are_rejected(spark):
     kept = {r.doc_id: r.kept for r in judge_quality(docs).collect()}
     assert sum(kept[k] for k in range(300)) >= 297
     assert not any(kept[k] for k in range(300, 315))
+
+
+def test_corpus_stage_drops_shuffled_words(spark):
+    rng = random.Random(3)
+    texts = [chained(rng, 120) for _ in range(300)]
+    texts.append(rng.sample(texts[0], 120))
+    docs = spark.createDataFrame([(k, " ".join(words), "en") for k, words in enumerate(texts)], "doc_id long, text string, lang string")
+    left = {r.doc_id for r in quality_rules(spark, docs, "").collect()}
+    assert len(left) >= 297 and 300 not in left
