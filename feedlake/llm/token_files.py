@@ -6,11 +6,13 @@ row group. Readers split by stripe, and a lookup by id skips the stripes and row
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,61 +21,129 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 CACHED_PIECES = 600_000  # distinct pieces that a worker process keeps encoded; beyond it, it starts afresh
-_DOUBLE_SPACE = re.compile(r"\s\s")
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+_PLAIN = re.compile(r"(\n?)([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,;:!?]*)")
+# Byte-level vocabularies write bytes that do not print as the letters from U+0100 on; these occur in words.
+_LETTERS = [(" ", "\u0120"), *((chr(b), chr(0x122 + b - 128)) for b in range(128, 161)), ("\xad", "\u0143")]
+
+
+def _gather(ids: np.ndarray, bounds: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(ids, lengths)`` of the stretches at ``places``, in a row."""
+    lengths = bounds[places + 1] - bounds[places]
+    ends = np.cumsum(lengths)
+    return ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(bounds[places] - ends + lengths, lengths)], lengths
 
 
 class PieceEncoder:
     """Encodes whole texts, running the tokenizer once for each distinct piece.
 
     A byte-level tokenizer that splits words before merging treats a single space between two other
-    characters as the beginning of the next word, so the text can be cut there without changing any id.
+    characters as the beginning of the next word, and a single line end as a word, so the text can be cut
+    there without changing any id.
+    It also parts letters from the marks behind them, so such pieces go to its merges without its splitter.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        from tokenizers import Tokenizer, models
+
+        self.tokenizer, made = Tokenizer.from_str(tokenizer_json), json.loads(tokenizer_json)
+        splitter, model = made.get("pre_tokenizer") or {}, made["model"]
+        self.direct = (
+            (splitter.get("type"), splitter.get("use_regex", True), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
+            and model.get("type") == "BPE" and not any(v for k, v in model.items() if k not in ("type", "vocab", "merges")) and not made.get("normalizer") and not made.get("truncation") and not made.get("padding")
+            and all(re.search(r"[^\w\s.,;:!?]", t["content"]) for t in made.get("added_tokens", []))
+        )
+        if self.direct:
+            # Each distinct word is merged once, so a cache within the model would only cost time.
+            merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
+            self.merge = models.BPE(vocab=model["vocab"], merges=merges, cache_capacity=0).tokenize
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
+        # A string stands for itself behind a space or with its own line end, a tuple for the very text in it.
+        self.known: dict[str | tuple[str], int] = {}
         self.ids = np.zeros(1 << 20, np.int32)
         self.bounds = np.zeros(1 << 16, np.int64)
-
-    def _learn(self, pieces: list[str]) -> None:
-        for at in range(0, len(pieces), 10_000):
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces[at : at + 10_000], add_special_tokens=False)]
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
-            n, end = len(self.known), self.bounds[len(self.known)]
-            while len(self.ids) < end + lengths.sum():
-                self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-            while len(self.bounds) <= n + len(found):
-                self.bounds = np.concatenate([self.bounds, np.zeros_like(self.bounds)])
-            self.ids[end : end + lengths.sum()] = [i for ids in found for i in ids]
-            self.bounds[n + 1 : n + 1 + len(found)] = end + np.cumsum(lengths)
-            self.known.update(zip(pieces[at : at + 10_000], range(n, n + len(found))))
+        self.size = 0
+
+    def _add(self, pieces: list[str | tuple[str]], ids: np.ndarray, lengths: np.ndarray) -> None:
+        n, end = self.size, self.bounds[self.size]
+        while len(self.ids) < end + len(ids):
+            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+        while len(self.bounds) <= n + len(pieces):
+            self.bounds = np.concatenate([self.bounds, np.zeros_like(self.bounds)])
+        self.ids[end : end + len(ids)] = ids
+        self.bounds[n + 1 : n + 1 + len(pieces)] = end + np.cumsum(lengths)
+        self.known.update(zip(pieces, range(n, n + len(pieces))))
+        self.size += len(pieces)
+
+    def _whole(self, texts: list[str]) -> tuple[list[int], list[int]]:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return list(chain.from_iterable(found)), list(map(len, found))
+
+    def _merged(self, pieces: list[str], parts: list[str]) -> None:
+        """Learns pieces from their ``parts``, three for each: a line end or nothing, a word, marks or nothing."""
+        words = list(dict.fromkeys(parts[1::3]))
+        others = list({*parts[::3], *parts[2::3]})
+        ids, lengths = self._whole(others)
+        spelt = "\n".join(words).encode().decode("latin-1")
+        for byte, letter in _LETTERS:
+            spelt = spelt.replace(byte, letter)
+        for word in spelt.split("\n"):
+            found = [token.id for token in self.merge(word)]
+            lengths.append(len(found))
+            ids += found
+        number = dict(zip(chain(others, words), range(len(lengths))))
+        places = np.fromiter(map(number.__getitem__, parts), np.int64, len(parts))
+        ids, lengths = _gather(np.array(ids, np.int32), np.cumsum([0, *lengths]), places)
+        self._add(pieces, ids, lengths.reshape(-1, 3).sum(1))
+
+    def _learn(self, pieces: list[str | tuple[str]]) -> None:
+        plain, parts, others = [], [], []
+        for p in pieces:
+            if type(p) is tuple:
+                others.append(p)
+            elif self.direct and (found := _PLAIN.fullmatch(p)):
+                line, word, marks = found.groups()
+                plain.append(p)
+                parts += (line, word if line else " " + word, marks)
+            elif not p or p[-1].isspace() or p.removeprefix("\n")[0].isspace():
+                self.known[p] = -1  # the space or line end beside it is not a lone one
+            else:
+                others.append(p)
+        if plain:
+            self._merged(plain, parts)
+        for at in range(0, len(others), 10_000):
+            some = others[at : at + 10_000]
+            ids, lengths = self._whole([p[0] if type(p) is tuple else p if p[0] == "\n" else " " + p for p in some])
+            self._add(some, np.array(ids, np.int32), np.array(lengths, np.int64))
+
+    def _places(self, pieces: list[str | tuple[str]]) -> np.ndarray:
+        places = np.fromiter(map(self.known.get, pieces, repeat(-2)), np.int64, len(pieces))
+        new = np.flatnonzero(places == -2)
+        if len(new):
+            found = [pieces[k] for k in new.tolist()]
+            self._learn(list(dict.fromkeys(found)))
+            places[new] = np.fromiter(map(self.known.__getitem__, found), np.int64, len(found))
+        return places
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """``(ids, lengths)``: the ids of all texts in a row, and how many each has."""
         if len(self.known) > CACHED_PIECES:
             self.forget()
-        pieces, counts = [], []
-        for text in texts:
-            own = (_LONE_SPACE.split(text) if _DOUBLE_SPACE.search(text) else text.split(" ")) if text else []
-            pieces += own[:1]
-            pieces += [" " + p for p in own[1:]]
-            counts.append(len(own))
-        places = list(map(self.known.get, pieces))
-        if None in places:
-            self._learn([p for p in dict.fromkeys(pieces) if p not in self.known])
-            places = list(map(self.known.get, pieces))
-        places = np.array(places, np.int64)
-        lengths = self.bounds[places + 1] - self.bounds[places]
-        ends = np.cumsum(lengths)
-        ids = self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.bounds[places] - ends + lengths, lengths)]
-        texts_end = np.concatenate([[0], ends])[np.cumsum(counts)]
+        cut = [text.replace("\n", " \n").split(" ") if text else [] for text in texts]
+        for own in cut:
+            if own:
+                own[0] = (own[0],)
+        places, counts = self._places(list(chain.from_iterable(cut))), np.fromiter(map(len, cut), np.int64, len(cut))
+        if len(places) and places.min() < 0:
+            for k in np.unique(np.searchsorted(np.cumsum(counts), np.flatnonzero(places < 0), "right")).tolist():
+                first, *rest = _LONE_SPACE.split(texts[k])
+                cut[k] = [(first,), *((" " + p,) for p in rest)]
+            places, counts = self._places(list(chain.from_iterable(cut))), np.fromiter(map(len, cut), np.int64, len(cut))
+        ids, lengths = _gather(self.ids, self.bounds, places)
+        texts_end = np.concatenate([[0], np.cumsum(lengths)])[np.cumsum(counts)]
         return ids, np.diff(texts_end, prepend=0)
 
 
