@@ -12,139 +12,148 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from itertools import chain, repeat
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-CACHED_PIECES = 600_000  # distinct pieces that a worker process keeps encoded; beyond it, it starts afresh
-_LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-_PLAIN = re.compile(r"(\n?)([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,;:!?]*)")
-# Byte-level vocabularies write bytes that do not print as the letters from U+0100 on; these occur in words.
-_LETTERS = [(" ", "\u0120"), *((chr(b), chr(0x122 + b - 128)) for b in range(128, 161)), ("\xad", "\u0143")]
+from feedlake.llm.words import flat, slices
+
+CACHED_BYTES = 8 << 20  # distinct pieces that a worker process keeps encoded; beyond it, it starts afresh
+ENCODED_BYTES = 1 << 21  # text that is cut at once
+_PLAIN = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
+_SOLID = np.array([not chr(b).isspace() for b in range(128)] + [True] * 128)
+_WIDE_BLANKS = [int.from_bytes(chr(c).encode().ljust(3, b"\0")) for c in range(128, 1 << 16) if chr(c).isspace()]
+_WIDE = np.isin(np.arange(256), [b >> 16 for b in _WIDE_BLANKS])
+_MARK = np.isin(np.arange(256), list(b".,;:!?'\"()#$%&*"))
+_LETTER = np.array([chr(b).isalpha() for b in range(128)] + [False] * 128)
+# Byte-level vocabularies write bytes that do not print as the letters from U+0100 on. Line ends part words here.
+_UNPRINTED = [*range(33), *range(127, 161), 173]
+_SPELT = np.arange(256, dtype="<u2")
+_SPELT[_UNPRINTED] = 256 + np.arange(len(_UNPRINTED))
+_SPELT[10] = 10
 
 
 def _gather(ids: np.ndarray, bounds: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``(ids, lengths)`` of the stretches at ``places``, in a row."""
     lengths = bounds[places + 1] - bounds[places]
     ends = np.cumsum(lengths)
-    return ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(bounds[places] - ends + lengths, lengths)], lengths
+    at = np.repeat((bounds[places] - ends + lengths).astype(np.int32), lengths)
+    at += np.arange(len(at), dtype=np.int32)
+    return ids[at], lengths
+
+
+def _piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Marks each byte where a piece begins, other than at the beginning of a text: at a single space between two
+    other characters, at and behind such a line end, and between Latin letters and marks (an apostrophe may belong to the
+    letters behind it)."""
+    padded = np.zeros(len(data) + 5, np.uint8)
+    padded[2:-3] = data
+    solid = _SOLID[padded]
+    wide = np.flatnonzero(_WIDE[padded])
+    three = padded[wide].astype(np.int64) << 16 | padded[wide + 1].astype(np.int64) << 8
+    two = np.isin(three, _WIDE_BLANKS)
+    blanks = wide[two | np.isin(three | padded[wide + 2], _WIDE_BLANKS)]
+    for k in range(3):
+        solid[blanks + k] = False
+    starts = np.zeros(len(padded), bool)
+    for sign in (32, 10):
+        at = np.flatnonzero(padded == sign)
+        at = at[solid[at - 1] & solid[at + 1]]
+        starts[at] = True
+        if sign == 10:
+            starts[at + 1] = True
+    at = np.flatnonzero(_MARK[padded])
+    last, lead = padded[at - 1], padded[at - 2]
+    accented = (lead >= 0xC3) & (lead <= 0xC8) & (last >= 0x80) & (last < 0xC0) & ~((lead == 0xC3) & ((last == 0x97) | (last == 0xB7)))
+    starts[at[_LETTER[last] | accented]] = True
+    starts[at[_LETTER[padded[at + 1]] & (padded[at] != ord("'"))] + 1] = True
+    return starts[2:-2]
 
 
 class PieceEncoder:
     """Encodes whole texts, running the tokenizer once for each distinct piece.
 
     A byte-level tokenizer that splits words before merging treats a single space between two other
-    characters as the beginning of the next word, and a single line end as a word, so the text can be cut
-    there without changing any id.
-    It also parts letters from the marks behind them, so such pieces go to its merges without its splitter.
+    characters as the beginning of the next word, and a single line end as a word, and it parts letters from
+    most marks beside them, so a text can be cut there without changing any id. Pieces of letters go to its merges
+    without its splitter. Other tokenizers get whole texts.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer, models
+        from tokenizers import Tokenizer, models, pre_tokenizers
 
         self.tokenizer, made = Tokenizer.from_str(tokenizer_json), json.loads(tokenizer_json)
         splitter, model = made.get("pre_tokenizer") or {}, made["model"]
         self.direct = (
             (splitter.get("type"), splitter.get("use_regex", True), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
             and model.get("type") == "BPE" and not any(v for k, v in model.items() if k not in ("type", "vocab", "merges")) and not made.get("normalizer") and not made.get("truncation") and not made.get("padding")
-            and all(re.search(r"[^\w\s.,;:!?]", t["content"]) for t in made.get("added_tokens", []))
+            and all(chr(c) in model["vocab"] for c in _SPELT if c > 32)
+            and all(re.search(r"\W", t["content"]) and not re.search(r"[\s.,;:!?'\"()#$%&*]", t["content"]) and not t.get("lstrip") and not t.get("rstrip") for t in made.get("added_tokens", []))
         )
         if self.direct:
             # Each distinct word is merged once, so a cache within the model would only cost time.
             merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
-            self.merge = models.BPE(vocab=model["vocab"], merges=merges, cache_capacity=0).tokenize
+            self.merger = Tokenizer(models.BPE(vocab=model["vocab"], merges=merges, cache_capacity=0))
+            self.id_bytes = np.zeros(max(model["vocab"].values()) + 1, np.int64)
+            self.id_bytes[list(model["vocab"].values())] = list(map(len, model["vocab"]))
+            self.merger.pre_tokenizer = pre_tokenizers.CharDelimiterSplit("\n")
         self.forget()
 
     def forget(self) -> None:
-        # A string stands for itself behind a space or with its own line end, a tuple for the very text in it.
-        self.known: dict[str | tuple[str], int] = {}
-        self.ids = np.zeros(1 << 20, np.int32)
-        self.bounds = np.zeros(1 << 16, np.int64)
-        self.size = 0
-
-    def _add(self, pieces: list[str | tuple[str]], ids: np.ndarray, lengths: np.ndarray) -> None:
-        n, end = self.size, self.bounds[self.size]
-        while len(self.ids) < end + len(ids):
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        while len(self.bounds) <= n + len(pieces):
-            self.bounds = np.concatenate([self.bounds, np.zeros_like(self.bounds)])
-        self.ids[end : end + len(ids)] = ids
-        self.bounds[n + 1 : n + 1 + len(pieces)] = end + np.cumsum(lengths)
-        self.known.update(zip(pieces, range(n, n + len(pieces))))
-        self.size += len(pieces)
+        self.known = pa.array([], pa.string())
+        self.ids = np.zeros(0, np.int32)
+        self.bounds = np.zeros(1, np.int64)
 
     def _whole(self, texts: list[str]) -> tuple[list[int], list[int]]:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         return list(chain.from_iterable(found)), list(map(len, found))
 
-    def _merged(self, pieces: list[str], parts: list[str]) -> None:
-        """Learns pieces from their ``parts``, three for each: a line end or nothing, a word, marks or nothing."""
-        words = list(dict.fromkeys(parts[1::3]))
-        others = list({*parts[::3], *parts[2::3]})
-        ids, lengths = self._whole(others)
-        spelt = "\n".join(words).encode().decode("latin-1")
-        for byte, letter in _LETTERS:
-            spelt = spelt.replace(byte, letter)
-        for word in spelt.split("\n"):
-            found = [token.id for token in self.merge(word)]
-            lengths.append(len(found))
-            ids += found
-        number = dict(zip(chain(others, words), range(len(lengths))))
-        places = np.fromiter(map(number.__getitem__, parts), np.int64, len(parts))
-        ids, lengths = _gather(np.array(ids, np.int32), np.cumsum([0, *lengths]), places)
-        self._add(pieces, ids, lengths.reshape(-1, 3).sum(1))
-
-    def _learn(self, pieces: list[str | tuple[str]]) -> None:
-        plain, parts, others = [], [], []
-        for p in pieces:
-            if type(p) is tuple:
-                others.append(p)
-            elif self.direct and (found := _PLAIN.fullmatch(p)):
-                line, word, marks = found.groups()
-                plain.append(p)
-                parts += (line, word if line else " " + word, marks)
-            elif not p or p[-1].isspace() or p.removeprefix("\n")[0].isspace():
-                self.known[p] = -1  # the space or line end beside it is not a lone one
-            else:
-                others.append(p)
-        if plain:
-            self._merged(plain, parts)
-        for at in range(0, len(others), 10_000):
-            some = others[at : at + 10_000]
-            ids, lengths = self._whole([p[0] if type(p) is tuple else p if p[0] == "\n" else " " + p for p in some])
-            self._add(some, np.array(ids, np.int32), np.array(lengths, np.int64))
-
-    def _places(self, pieces: list[str | tuple[str]]) -> np.ndarray:
-        places = np.fromiter(map(self.known.get, pieces, repeat(-2)), np.int64, len(pieces))
-        new = np.flatnonzero(places == -2)
-        if len(new):
-            found = [pieces[k] for k in new.tolist()]
-            self._learn(list(dict.fromkeys(found)))
-            places[new] = np.fromiter(map(self.known.__getitem__, found), np.int64, len(found))
+    def _merged(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """``(ids, lengths)`` of words of letters, which go to the merges as lines of one text."""
+        lines = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), "\n")[0].as_buffer()
+        found = self.merger.encode_batch_fast([_SPELT[np.frombuffer(lines, np.uint8)].tobytes().decode("utf-16-le")], add_special_tokens=False)[0]
+        ids = np.array(found.ids, np.int32)
+        ends = np.searchsorted(np.cumsum(self.id_bytes[ids]), np.cumsum(pc.binary_length(words).to_numpy()))
+        return ids, np.diff(ends, prepend=-1)
+
+    def _learn(self, pieces: pa.StringArray) -> np.ndarray:
+        """Encodes new pieces and gives their places."""
+        plain = pc.match_substring_regex(pieces, _PLAIN).to_numpy(zero_copy_only=False) & self.direct
+        order = np.argsort(~plain, kind="stable")
+        pieces, n, found = pieces.take(pa.array(order)), int(plain.sum()), []
+        for at in range(0, n, 20_000):
+            found.append(self._merged(pieces.slice(at, min(20_000, n - at))))
+        for at in range(n, len(pieces), 10_000):
+            found.append(self._whole(pieces.slice(at, 10_000).to_pylist()))
+        ids, lengths = zip(*found)
+        places = np.empty(len(pieces), np.int64)
+        places[order] = np.arange(len(self.known), len(self.known) + len(pieces))
+        self.known = pa.concat_arrays([self.known, pieces])
+        self.ids = np.concatenate([self.ids, *(np.array(i, np.int32) for i in ids)])
+        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(np.concatenate(lengths), dtype=np.int64)])
         return places
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: list[str] | pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """``(ids, lengths)``: the ids of all texts in a row, and how many each has."""
-        if len(self.known) > CACHED_PIECES:
+        if self.known.nbytes > CACHED_BYTES:
             self.forget()
-        cut = [text.replace("\n", " \n").split(" ") if text else [] for text in texts]
-        for own in cut:
-            if own:
-                own[0] = (own[0],)
-        places, counts = self._places(list(chain.from_iterable(cut))), np.fromiter(map(len, cut), np.int64, len(cut))
-        if len(places) and places.min() < 0:
-            for k in np.unique(np.searchsorted(np.cumsum(counts), np.flatnonzero(places < 0), "right")).tolist():
-                first, *rest = _LONE_SPACE.split(texts[k])
-                cut[k] = [(first,), *((" " + p,) for p in rest)]
-            places, counts = self._places(list(chain.from_iterable(cut))), np.fromiter(map(len, cut), np.int64, len(cut))
-        ids, lengths = _gather(self.ids, self.bounds, places)
-        texts_end = np.concatenate([[0], np.cumsum(lengths)])[np.cumsum(counts)]
-        return ids, np.diff(texts_end, prepend=0)
+        data, offsets = flat(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string()))
+        starts = _piece_starts(data, offsets) if self.direct else np.zeros(len(data) + 1, bool)
+        starts[offsets] = True
+        bounds = np.flatnonzero(starts)
+        pieces = pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)).dictionary_encode()
+        places = pc.fill_null(pc.index_in(pieces.dictionary, value_set=self.known), -1).to_numpy().astype(np.int64)
+        new = np.flatnonzero(places < 0)
+        if len(new):
+            places[new] = self._learn(pieces.dictionary.take(pa.array(new)))
+        ids, lengths = _gather(self.ids, self.bounds, places[pieces.indices.to_numpy()])
+        return ids, np.diff(np.concatenate([[0], np.cumsum(lengths)])[np.searchsorted(bounds, offsets)])
 
 
 @lru_cache(maxsize=1)
@@ -154,11 +163,9 @@ def _encoder(tokenizer_json: str) -> PieceEncoder:
 
 
 def _encode(batches: Iterator[pa.RecordBatch], tokenizer_json, end_id: int) -> Iterator[pa.RecordBatch]:
-    from feedlake.llm.words import slices
-
     encoder, part, position = _encoder(tokenizer_json.value), TaskContext.get().partitionId(), 0
-    for rows, _, _ in slices(batches):
-        ids, lengths = encoder.encode([t or "" for t in rows.column(1).to_pylist()])
+    for rows, _, _ in slices(batches, limit=ENCODED_BYTES):
+        ids, lengths = encoder.encode(rows.column(1))
         lengths += 1
         bounds = np.concatenate([[0], np.cumsum(lengths)])
         closed = np.full(bounds[-1], end_id, np.int32)
